@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import reports
+from tillstar.plans import analytics, data_quality, reports
 from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, layer_report
 from tillstar.plans.star import star_for
+from tillstar.sources.raw import read_export, read_exports
 
 
 # --- layers -------------------------------------------------------------------
@@ -121,3 +122,197 @@ def top_product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 def multi_quarter_customer_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star_for(spark, raw_dir)
     return reports.multi_quarter_customer_share(s.fact, s.dim_date)
+
+
+# --- further sales analyses ---------------------------------------------------
+
+
+def revenue_by_category_quarter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.revenue_by_category_quarter(s.fact, s.dim_date, s.dim_product)
+
+
+def revenue_by_region_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.revenue_by_region_month(s.fact, s.dim_date, s.dim_store)
+
+
+def revenue_by_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.revenue_by_store_month(s.fact, s.dim_date)
+
+
+def product_margin_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.product_margin_by_category(s.fact, s.dim_date, s.dim_product)
+
+
+def revenue_pivot_customer_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.revenue_pivot_customer_type(s.fact, s.dim_date, s.dim_customer)
+
+
+def revenue_rollup_region_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.revenue_rollup_region_store(s.fact, s.dim_date, s.dim_store)
+
+
+def running_revenue_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.running_revenue_by_year(s.fact, s.dim_date)
+
+
+def month_over_month_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.month_over_month_growth(s.fact, s.dim_date, s.dim_store)
+
+
+def top_products_by_region_per_quarter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.top_products_by_region_per_quarter(s.fact, s.dim_date, s.dim_product, s.dim_store)
+
+
+def top_product_pairs_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.top_product_pairs_by_region(s.fact, s.dim_product, s.dim_store)
+
+
+def product_pair_association(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.product_pair_association(star_for(spark, raw_dir).fact)
+
+
+def slow_moving_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.slow_moving_products(s.fact, s.dim_date, s.dim_product)
+
+
+def unit_price_range_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.unit_price_range_by_product_month(s.fact, s.dim_date)
+
+
+def basket_stats_by_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.basket_stats_by_store_month(s.fact, s.dim_date)
+
+
+def cancellation_rate_by_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.cancellation_rate_by_store_month(star_for(spark, raw_dir).silver("orders"))
+
+
+def store_rank_in_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.store_rank_in_region(s.fact, s.dim_store)
+
+
+def multi_quarter_share_by_customer_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.multi_quarter_share_by_customer_type(s.fact, s.dim_date, s.dim_customer)
+
+
+def first_order_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.first_order_cohort_retention(s.fact, s.dim_date)
+
+
+def new_vs_returning_revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.new_vs_returning_revenue_by_month(s.fact, s.dim_date)
+
+
+def customer_order_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.customer_order_intervals(s.fact, s.dim_date)
+
+
+def customer_lifetime_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.customer_lifetime_summary(s.fact, s.dim_date, s.dim_customer)
+
+
+def registration_to_first_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.registration_to_first_order(s.fact, s.dim_date, s.dim_customer)
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.unique_key_violations(read_exports(spark, raw_dir))
+
+
+def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    dims = {t: s.gold(t) for t in ("dim_customer", "dim_product", "dim_store", "dim_date")}
+    return data_quality.foreign_key_violations(s.fact, dims)
+
+
+def check_required_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.required_field_violations(read_exports(spark, raw_dir))
+
+
+def check_value_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.value_domain_violations(read_exports(spark, raw_dir))
+
+
+def blank_key_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.blank_key_rows(read_exports(spark, raw_dir))
+
+
+def duplicate_order_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.duplicate_order_conflicts(read_export(spark, raw_dir, "raw_orders"))
+
+
+def duplicate_item_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.duplicate_item_conflicts(read_export(spark, raw_dir, "raw_order_items"))
+
+
+def store_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.store_conflicts(read_export(spark, raw_dir, "raw_stores"))
+
+
+def date_format_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.date_format_profile(
+        read_export(spark, raw_dir, "raw_orders"), read_export(spark, raw_dir, "raw_customers")
+    )
+
+
+def quantity_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.quantity_anomalies(read_export(spark, raw_dir, "raw_order_items"))
+
+
+def product_title_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return data_quality.product_title_collisions(s.silver("products"), s.silver("order_items"))
+
+
+def unresolved_item_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return data_quality.unresolved_item_products(s.bronze("raw_order_items"), s.silver("products"))
+
+
+def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return s.silver("order_items").join(s.silver("orders").select("order_id"), "order_id", "left_anti").select(
+        "item_id", "order_id", "price"
+    )
+
+
+def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return data_quality.orders_without_items(s.silver("orders"), s.silver("order_items"))
+
+
+def late_arriving_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return data_quality.late_arriving_orders(star_for(spark, raw_dir).silver("orders"))
+
+
+def status_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return data_quality.status_value_profile(s.bronze("raw_orders"), s.silver("order_items"))
+
+
+def customer_name_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return data_quality.customer_name_collisions(s.silver("customers"), s.bronze("raw_orders"))

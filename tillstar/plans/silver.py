@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import dates, numbers, text
 from tillstar.operators.dedup import keep_first, lookup_keep_last
 from tillstar.operators.linking import lookup_join
+from tillstar.plans.star_sql import star_query
 
 
 def _required(c: Column, message: str, ident: Column) -> Column:
@@ -162,9 +163,16 @@ def product_lookup(products: DataFrame) -> DataFrame:
 
 
 def clean_items(
-    kept: DataFrame, products: DataFrame, strict: bool = True, lookup_rows: int | None = None
+    kept: DataFrame,
+    products: DataFrame,
+    strict: bool = True,
+    lookup_rows: int | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Typed kept order lines linked to their product by exact stripped title."""
+    """Typed kept order lines linked to their product by exact stripped title.
+
+    ``carry`` names raw columns to pass through unchanged, for reports.
+    """
     keyed = kept.withColumn("_title_key", text.strip_blank_to_null("product"))
     linked = lookup_join(keyed, product_lookup(products), "_title_key", "left", rows=lookup_rows)
     order_nr = F.col("order_nr")
@@ -183,7 +191,19 @@ def clean_items(
         F.coalesce(qty, F.lit(1)).alias("quantity"),
         (numbers.strict_money(price, "price") if strict else numbers.try_money(price)).alias("price"),
         F.col("load_seq"),
+        *[F.col(c).alias(f"raw_{c}") for c in carry],
     )
 
 
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "price"]
+
+
+# --- the silver tables stated in DuckDB SQL over the raw tables, for checking ---
+
+SILVER_STORES_SQL = star_query("SELECT store_id, title, city, region FROM s_stores")
+SILVER_PRODUCTS_SQL = star_query("SELECT product_id, title, category, cost, load_seq FROM s_products")
+SILVER_CUSTOMERS_SQL = star_query(
+    "SELECT customer_id, name, city, registration_date, customer_type, load_seq FROM s_customers"
+)
+SILVER_ORDERS_SQL = star_query("SELECT order_id, customer_id, store_id, order_date, status FROM s_orders")
+SILVER_ORDER_ITEMS_SQL = star_query("SELECT item_id, order_id, product_id, quantity, price FROM s_items")
