@@ -9,11 +9,13 @@ exports that would stop the silver layer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, data_quality, reports
+from tillstar.plans import analytics, data_quality, gold, incremental, reports
 from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, layer_report
 from tillstar.plans.star import star_for
 from tillstar.sources.raw import read_export, read_exports
+from tillstar.sources.warehouse import AppendOnlyTable, new_run_id
 
 
 # --- layers -------------------------------------------------------------------
@@ -316,3 +318,42 @@ def status_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_name_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star_for(spark, raw_dir)
     return data_quality.customer_name_collisions(s.silver("customers"), s.bronze("raw_orders"))
+
+
+# --- incremental merges -------------------------------------------------------
+
+
+def _median_load_seq(df: DataFrame) -> int:
+    return int(df.approxQuantile("load_seq", [0.5], 0.001)[0])
+
+
+def silver_orders_incremental_merge(spark: SparkSession, raw_dir: str, cut: int | None = None) -> DataFrame:
+    """Silver orders built from export rows below ``cut``, then merged with the batch from ``cut`` on.
+
+    ``cut`` defaults to the median load_seq of the export.
+    """
+    s = star_for(spark, raw_dir)
+    raw = s.bronze("raw_orders")
+    cut = _median_load_seq(raw) if cut is None else cut
+    table = AppendOnlyTable(spark, f"{s.warehouse.root}/incremental/silver_orders/{new_run_id()}")
+    customers = s.silver("customers")
+    incremental.merge_orders(table, raw.where(F.col("load_seq") < cut), customers)
+    incremental.merge_orders(table, raw.where(F.col("load_seq") >= cut), customers)
+    return table.read(incremental.ORDER_STATE_SCHEMA).select(*ORDER_COLUMNS_OUT)
+
+
+def fact_sales_incremental_merge(spark: SparkSession, raw_dir: str, cut: int | None = None) -> DataFrame:
+    """Facts of order lines below ``cut``, then those of the batch from ``cut`` on appended.
+
+    Orders, customers, products and stores are complete; ``cut`` defaults to
+    the median load_seq of the order line export.
+    """
+    s = star_for(spark, raw_dir)
+    raw = s.bronze("raw_order_items")
+    cut = _median_load_seq(raw) if cut is None else cut
+    table = AppendOnlyTable(spark, f"{s.warehouse.root}/incremental/fact_sales/{new_run_id()}")
+    keyed_orders = gold.order_keys(s.silver("orders"), s.dim_customer, s.dim_store, s.dim_date)
+    products = s.silver("products")
+    for part in (raw.where(F.col("load_seq") < cut), raw.where(F.col("load_seq") >= cut)):
+        incremental.merge_fact_lines(table, part, products, keyed_orders, s.dim_product)
+    return table.read(incremental.FACT_STATE_SCHEMA).select(*incremental.FACT_COLUMNS)

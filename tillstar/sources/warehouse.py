@@ -36,6 +36,7 @@ class _FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -54,6 +55,21 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def write_text(self, path: str, content: str) -> None:
+        """Create a new small file; fails if it already exists."""
+        out = self._fs.create(self._Path(path), False)
+        try:
+            out.write(bytearray(content.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
 
 @dataclass
 class LayerRun:
@@ -112,3 +128,45 @@ class Warehouse:
     def has(self, layer: str, table: str) -> bool:
         run = self.current_run(layer)
         return run is not None and self._fs.exists(f"{self.root}/{layer}/runs/{run}/{table}")
+
+
+class AppendOnlyTable:
+    """A table that grows by committed parts, each recording the highest ``load_seq`` it holds.
+
+    A part is written to a fresh folder, then a marker naming it is created
+    under ``_parts``; readers see only marked parts, and a retried merge that
+    finds its marker already present does nothing, so each batch lands once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._fs = _FileSystem(spark, self.root)
+        self._fs.mkdirs(f"{self.root}/_parts")
+
+    def _markers(self) -> list[str]:
+        return self._fs.list_names(f"{self.root}/_parts")
+
+    def high_water_mark(self) -> int | None:
+        """Highest load_seq merged so far (None before the first part)."""
+        marks = self._markers()
+        return int(marks[-1].split("-")[0]) if marks else None
+
+    def part_paths(self) -> list[str]:
+        return [self._fs.read_text(f"{self.root}/_parts/{m}") for m in self._markers()]
+
+    def read(self, schema) -> DataFrame:
+        paths = self.part_paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def append(self, df: DataFrame, high: int) -> bool:
+        """Commit ``df`` as the part ending at load_seq ``high``; False when that part is already committed."""
+        marker = f"{high:020d}"
+        if any(m.startswith(marker) for m in self._markers()):
+            return False
+        path = f"{self.root}/data/{marker}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._fs.write_text(f"{self.root}/_parts/{marker}", path)
+        return True
