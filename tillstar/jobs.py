@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans import analytics, data_quality, gold, incremental, reports
+from tillstar.plans import analytics, approx, data_quality, gold, incremental, itemsets, models, reports
 from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, layer_report
 from tillstar.plans.star import star_for
 from tillstar.sources.raw import read_export, read_exports
@@ -357,3 +357,40 @@ def fact_sales_incremental_merge(spark: SparkSession, raw_dir: str, cut: int | N
     for part in (raw.where(F.col("load_seq") < cut), raw.where(F.col("load_seq") >= cut)):
         incremental.merge_fact_lines(table, part, products, keyed_orders, s.dim_product)
     return table.read(incremental.FACT_STATE_SCHEMA).select(*incremental.FACT_COLUMNS)
+
+
+# --- approximate answers, product sets and models -----------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return approx.approx_distinct_customers_by_month(s.fact, s.dim_date)
+
+
+def approx_order_value_quantiles_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return approx.approx_order_value_quantiles_by_region(s.fact, s.dim_store)
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return approx.approx_top_products(s.fact, s.dim_product)
+
+
+def frequent_product_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return itemsets.frequent_product_sets(star_for(spark, raw_dir).fact)
+
+
+def customer_rfm_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return models.customer_rfm_clusters(s.fact, s.dim_date)
+
+
+def repeat_purchase_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return models.repeat_purchase_propensity(s.fact, s.dim_date)
+
+
+def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return models.product_demand_forecast(s.fact, s.dim_date, s.dim_store)
