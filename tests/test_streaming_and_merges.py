@@ -1,0 +1,113 @@
+"""Streaming landing and incremental merges equal the batch builds, also across restarts."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+from rawdata import small_exports, write_exports
+
+from tillstar.plans import gold, incremental, silver
+from tillstar.plans.star import build_star
+from tillstar.sources.raw import export_schema
+from tillstar.sources.warehouse import AppendOnlyTable
+from tillstar.streaming import jobs as streaming
+from tillstar.streaming.stateful import first_copies
+
+
+@pytest.fixture(scope="module")
+def small(spark, tmp_path_factory):
+    raw = write_exports(spark, str(tmp_path_factory.mktemp("raw")), small_exports())
+    return raw, build_star(spark, raw, str(tmp_path_factory.mktemp("wh")))
+
+
+def drop_files(spark, folder, name, rows, first, last):
+    """Write the export rows whose load_seq lies in [first, last] as one arriving file."""
+    part = [r for r in rows if first <= r[-1] <= last]
+    spark.createDataFrame(part, export_schema(name)).coalesce(1).write.parquet(os.path.join(folder, f"arrival-{first:04d}"))
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_landing_keeps_first_copies_across_batches_and_restarts(spark, small, tmp_path):
+    _, star = small
+    rows = small_exports()["raw_order_items"]
+    src, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    drop_files(spark, src, "raw_order_items", rows, 1, 4)
+    streaming.land_order_items(spark, src, star.silver("products"), sink, ckpt).awaitTermination()
+    assert streaming.landed_lines(spark, sink).count() == 4
+    # the rest arrives later, including a changed copy of line 5001 (load_seq 8): the first copy stays
+    drop_files(spark, src, "raw_order_items", rows, 5, 8)
+    drop_files(spark, src, "raw_order_items", rows, 9, 11)
+    streaming.land_order_items(spark, src, star.silver("products"), sink, ckpt).awaitTermination()
+    expected = star.silver("order_items").select(*silver.ITEM_COLUMNS)
+    assert rows_of(streaming.landed_lines(spark, sink)) == rows_of(expected)
+    # a restart with nothing new repeats nothing
+    streaming.land_order_items(spark, src, star.silver("products"), sink, ckpt).awaitTermination()
+    assert streaming.landed_lines(spark, sink).count() == expected.count()
+
+
+def test_first_copies_picks_smallest_load_seq_within_a_batch(spark, tmp_path):
+    rows = [("7", "a", 3), ("7", "b", 1), ("8", "c", 2), (None, "d", 4)]
+    folder = str(tmp_path / "in")
+    spark.createDataFrame(rows, "k string, v string, load_seq bigint").write.parquet(folder)
+    stream = spark.readStream.schema("k string, v string, load_seq bigint").parquet(folder)
+    q = (
+        first_copies(stream, "k")
+        .writeStream.format("memory")
+        .queryName("firsts")
+        .outputMode("append")
+        .option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert sorted(tuple(r) for r in spark.table("firsts").collect()) == [("7", "b", 1), ("8", "c", 2)]
+
+
+def test_streaming_revenue_and_alerts(spark, small, tmp_path):
+    _, star = small
+    exports = small_exports()
+    items_src, lines = str(tmp_path / "items"), str(tmp_path / "lines")
+    drop_files(spark, items_src, "raw_order_items", exports["raw_order_items"], 1, 11)
+    streaming.land_order_items(spark, items_src, star.silver("products"), lines, str(tmp_path / "c1")).awaitTermination()
+    keyed = gold.order_keys(star.silver("orders"), star.dim_customer, star.dim_store, star.dim_date)
+    snaps = AppendOnlyTable(spark, str(tmp_path / "monthly"))
+    streaming.revenue_by_month_stream(spark, lines, keyed, star.dim_date, snaps, str(tmp_path / "c2")).awaitTermination()
+    got = streaming.latest_snapshot(snaps, "year int, quarter int, month int, month_start date, revenue decimal(20,2)")
+    assert sorted((str(r.month_start), str(r.revenue)) for r in got.collect()) == [
+        ("2024-01-01", "28.46"), ("2024-04-01", "17.49")
+    ]
+    orders_src, alerts = str(tmp_path / "orders"), str(tmp_path / "alerts")
+    drop_files(spark, orders_src, "raw_orders", exports["raw_orders"], 1, 4)
+    drop_files(spark, orders_src, "raw_orders", exports["raw_orders"], 5, 8)
+    streaming.unmatched_customer_alerts(spark, orders_src, star.silver("customers"), alerts, str(tmp_path / "c3")).awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(alerts).collect()] == [("1004", "Unknown Person")]
+
+
+def test_order_merge_equals_full_build_for_any_cut_and_retries_are_harmless(spark, small, tmp_path):
+    _, star = small
+    raw = star.bronze("raw_orders")
+    expected = rows_of(star.silver("orders").select(*silver.ORDER_COLUMNS))
+    for cut in (1, 3, 5, 6, 9):
+        table = AppendOnlyTable(spark, str(tmp_path / f"orders-{cut}"))
+        incremental.merge_orders(table, raw.where(F.col("load_seq") < cut), star.silver("customers"))
+        batch = raw.where(F.col("load_seq") >= cut)
+        incremental.merge_orders(table, batch, star.silver("customers"))
+        assert incremental.merge_orders(table, batch, star.silver("customers")) is False
+        got = table.read(incremental.ORDER_STATE_SCHEMA).select(*silver.ORDER_COLUMNS)
+        assert rows_of(got) == expected
+    assert table.high_water_mark() == 8
+
+
+def test_fact_merge_equals_full_fact_except_keys(spark, small, tmp_path):
+    _, star = small
+    raw = star.bronze("raw_order_items")
+    keyed = gold.order_keys(star.silver("orders"), star.dim_customer, star.dim_store, star.dim_date)
+    table = AppendOnlyTable(spark, str(tmp_path / "fact"))
+    for part in (raw.where(F.col("load_seq") < 6), raw.where(F.col("load_seq") >= 6)):
+        incremental.merge_fact_lines(table, part, star.silver("products"), keyed, star.dim_product)
+    merged = table.read(incremental.FACT_STATE_SCHEMA)
+    assert merged.select("sales_key").distinct().count() == merged.count() == 9
+    assert rows_of(merged.select(*incremental.FACT_COLUMNS)) == rows_of(star.fact.select(*incremental.FACT_COLUMNS))
