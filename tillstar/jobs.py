@@ -2,8 +2,8 @@
 
 Jobs on the star schema build it once per application and raw folder
 (``tillstar.plans.star.star_for``) and read the stored gold tables; jobs
-about the raw exports themselves read them directly, so they also run on
-exports that would stop the silver layer.
+about the raw exports themselves read the landed bronze copies only, so
+they also run on exports that would stop the silver layer.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.plans import analytics, approx, data_quality, gold, incremental, itemsets, models, reports
 from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, layer_report
-from tillstar.plans.star import star_for
-from tillstar.sources.raw import read_export, read_exports
+from tillstar.plans.star import bronze_exports, star_for
 from tillstar.sources.warehouse import AppendOnlyTable, new_run_id
 
 
@@ -134,6 +133,11 @@ def revenue_by_category_quarter(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.revenue_by_category_quarter(s.fact, s.dim_date, s.dim_product)
 
 
+def revenue_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return analytics.revenue_by_weekday(s.fact, s.dim_date)
+
+
 def revenue_by_region_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star_for(spark, raw_dir)
     return analytics.revenue_by_region_month(s.fact, s.dim_date, s.dim_store)
@@ -241,7 +245,7 @@ def registration_to_first_order(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.unique_key_violations(read_exports(spark, raw_dir))
+    return data_quality.unique_key_violations(bronze_exports(spark, raw_dir))
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -251,37 +255,37 @@ def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_required_fields(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.required_field_violations(read_exports(spark, raw_dir))
+    return data_quality.required_field_violations(bronze_exports(spark, raw_dir))
 
 
 def check_value_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.value_domain_violations(read_exports(spark, raw_dir))
+    return data_quality.value_domain_violations(bronze_exports(spark, raw_dir))
 
 
 def blank_key_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.blank_key_rows(read_exports(spark, raw_dir))
+    return data_quality.blank_key_rows(bronze_exports(spark, raw_dir))
 
 
 def duplicate_order_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.duplicate_order_conflicts(read_export(spark, raw_dir, "raw_orders"))
+    return data_quality.duplicate_order_conflicts(bronze_exports(spark, raw_dir)["raw_orders"])
 
 
 def duplicate_item_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.duplicate_item_conflicts(read_export(spark, raw_dir, "raw_order_items"))
+    return data_quality.duplicate_item_conflicts(bronze_exports(spark, raw_dir)["raw_order_items"])
 
 
 def store_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.store_conflicts(read_export(spark, raw_dir, "raw_stores"))
+    return data_quality.store_conflicts(bronze_exports(spark, raw_dir)["raw_stores"])
 
 
 def date_format_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return data_quality.date_format_profile(
-        read_export(spark, raw_dir, "raw_orders"), read_export(spark, raw_dir, "raw_customers")
+        bronze_exports(spark, raw_dir)["raw_orders"], bronze_exports(spark, raw_dir)["raw_customers"]
     )
 
 
 def quantity_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return data_quality.quantity_anomalies(read_export(spark, raw_dir, "raw_order_items"))
+    return data_quality.quantity_anomalies(bronze_exports(spark, raw_dir)["raw_order_items"])
 
 
 def product_title_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:

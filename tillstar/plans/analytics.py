@@ -580,3 +580,20 @@ FROM dim_customer c JOIN (SELECT customer_key, min(full_date) AS first_date FROM
                           WHERE customer_key IS NOT NULL AND date_key IS NOT NULL GROUP BY 1) f
   ON c.customer_key = f.customer_key
 WHERE c.registration_date IS NOT NULL GROUP BY 1, 2""")
+
+
+def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Active revenue, orders and lines per weekday of the order date (Monday first)."""
+    cal = dim_date.select("date_key", "day_of_week", ((F.dayofweek("full_date") + 5) % 7 + 1).alias("weekday"))
+    rows = active(fact).join(sized_broadcast(cal), "date_key")
+    return rows.groupBy("weekday", "day_of_week").agg(
+        revenue_sum().alias("revenue"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+    ).select(F.col("weekday").cast("int"), "day_of_week", "revenue", "orders", "lines")
+
+
+REVENUE_BY_WEEKDAY_SQL = star_query("""
+SELECT CAST(isodow(full_date) AS INTEGER) AS weekday, dayname(full_date) AS day_of_week,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue, count(DISTINCT order_id) AS orders, count(*) AS lines
+FROM active WHERE date_key IS NOT NULL GROUP BY 1, 2""")

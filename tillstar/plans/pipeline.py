@@ -39,14 +39,27 @@ def _written(run: LayerRun, table: str, df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def spread(df: DataFrame, min_parts: int) -> DataFrame:
+    """Spread a table read in fewer than ``min_parts`` splits over ``min_parts`` load_seq ranges.
+
+    An export that arrives as one large file would otherwise be scanned by a
+    single task in every later job; one that already has many splits is
+    written as it is, without a shuffle.
+    """
+    if df.rdd.getNumPartitions() >= min_parts:
+        return df
+    return df.repartitionByRange(min_parts, "load_seq")
+
+
 def land_bronze(warehouse: Warehouse, raw: dict[str, DataFrame]) -> LayerResult:
     """Copy each export unchanged (same columns, values and rows, load_seq kept) into a new bronze run."""
     run = warehouse.start("bronze")
     result = LayerResult("bronze", run.run_id)
+    min_parts = warehouse.spark.sparkContext.defaultParallelism
     for name in RAW_TABLES:
         schema = export_schema(name)
         df = raw[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        _, result.row_counts[name] = _written(run, name, df)
+        _, result.row_counts[name] = _written(run, name, spread(df, min_parts))
         log.info("bronze %s: %d rows loaded", name, result.row_counts[name])
     run.commit()
     return result
@@ -122,22 +135,28 @@ def refresh_gold(warehouse: Warehouse, as_of: dt.date | None = None) -> LayerRes
         ),
     )
 
-    for table, df, keys in [
-        ("dim_customer", dc, ["customer_key", "customer_id"]),
-        ("dim_product", dp, ["product_key", "product_id"]),
-        ("dim_store", ds, ["store_key", "store_id"]),
-        ("dim_date", dd, ["date_key", "full_date"]),
-        ("fact_sales", fact, ["sales_key", "item_id"]),
-    ]:
-        for key in keys:
-            quality.require_none(quality.key_violations(df, table, key), f"gold {table}.{key}")
-    for fk, dim, dim_key in [
-        ("customer_key", dc, "customer_key"),
-        ("product_key", dp, "product_key"),
-        ("store_key", ds, "store_key"),
-        ("date_key", dd, "date_key"),
-    ]:
-        quality.require_none(quality.missing_references(fact, fk, dim, dim_key), f"gold fact_sales.{fk}")
+    key_checks = [
+        quality.key_violations(df.select(key), table, key)
+        for table, df, keys in [
+            ("dim_customer", dc, ["customer_key", "customer_id"]),
+            ("dim_product", dp, ["product_key", "product_id"]),
+            ("dim_store", ds, ["store_key", "store_id"]),
+            ("dim_date", dd, ["date_key", "full_date"]),
+            ("fact_sales", fact, ["sales_key", "item_id"]),
+        ]
+        for key in keys
+    ]
+    quality.require_none(quality.union_all(key_checks), "gold keys")
+    references = [
+        quality.missing_references(fact, fk, dim, dim_key)
+        for fk, dim, dim_key in [
+            ("customer_key", dc, "customer_key"),
+            ("product_key", dp, "product_key"),
+            ("store_key", ds, "store_key"),
+            ("date_key", dd, "date_key"),
+        ]
+    ]
+    quality.require_none(quality.union_all(references), "gold fact_sales references")
 
     run.commit()
     return result
@@ -165,14 +184,22 @@ def register_catalog(spark: SparkSession, warehouse: Warehouse, prefix: str = ""
         spark.sql(f"CREATE OR REPLACE VIEW {g}.revenue_over_time AS {view_sql}")
 
 
+def run_bronze(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> LayerResult:
+    """Create the layers if absent and land the raw exports as bronze."""
+    warehouse.create_layers()
+    return land_bronze(warehouse, read_exports(spark, raw_dir))
+
+
+def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.read("bronze", name) for name in RAW_TABLES}
+
+
 def run_star_schema(
     spark: SparkSession, raw_dir: str, warehouse: Warehouse, as_of: dt.date | None = None
 ) -> list[LayerResult]:
     """Raw exports to bronze, silver and gold in one run; stops at the first failing layer."""
-    warehouse.create_layers()
-    results = [land_bronze(warehouse, read_exports(spark, raw_dir))]
-    bronze = {name: warehouse.read("bronze", name) for name in RAW_TABLES}
-    results.append(refresh_silver(warehouse, bronze))
+    results = [run_bronze(spark, raw_dir, warehouse)]
+    results.append(refresh_silver(warehouse, bronze_tables(warehouse)))
     results.append(refresh_gold(warehouse, as_of))
     return results
 

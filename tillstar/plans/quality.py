@@ -60,6 +60,14 @@ def missing_references(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str) -
     )
 
 
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Several violation frames of one shape as one, so they are checked in a single job."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def first_violations(violations: DataFrame, limit: int = 5) -> list:
     return violations.limit(limit).collect()
 

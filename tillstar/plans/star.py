@@ -78,7 +78,8 @@ def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
 
 
 _built: dict[tuple[str, str], Star | BaseException] = {}
-_lock = threading.Lock()
+_bronze: dict[tuple[str, str], tuple[Warehouse, pipeline.LayerResult]] = {}
+_lock = threading.RLock()
 
 
 def build_star(spark: SparkSession, raw_dir: str, root: str | None = None) -> Star:
@@ -88,18 +89,40 @@ def build_star(spark: SparkSession, raw_dir: str, root: str | None = None) -> St
     return Star(warehouse, results)
 
 
+def _key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, warehouse_root(spark, raw_dir)
+
+
+def bronze_for(spark: SparkSession, raw_dir: str) -> tuple[Warehouse, pipeline.LayerResult]:
+    """The warehouse for ``raw_dir`` with its exports landed as bronze, landing them on first use."""
+    key = _key(spark, raw_dir)
+    with _lock:
+        if key not in _bronze:
+            warehouse = Warehouse(spark, key[1])
+            _bronze[key] = (warehouse, pipeline.run_bronze(spark, raw_dir, warehouse))
+        return _bronze[key]
+
+
+def bronze_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The landed copies of the five exports, keyed by raw table name."""
+    return pipeline.bronze_tables(bronze_for(spark, raw_dir)[0])
+
+
 def star_for(spark: SparkSession, raw_dir: str) -> Star:
     """The star built from ``raw_dir``, built on first use in this application.
 
     A failed build is remembered too and raised again, so every report on
     inputs that break a layer fails the same way without rebuilding.
     """
-    key = (spark.sparkContext.applicationId, warehouse_root(spark, raw_dir))
+    key = _key(spark, raw_dir)
     with _lock:
         cached = _built.get(key)
         if cached is None:
             try:
-                cached = build_star(spark, raw_dir, key[1])
+                warehouse, landed = bronze_for(spark, raw_dir)
+                results = [landed, pipeline.refresh_silver(warehouse, pipeline.bronze_tables(warehouse))]
+                results.append(pipeline.refresh_gold(warehouse))
+                cached = Star(warehouse, results)
             except Exception as exc:  # remembered and re-raised below
                 cached = exc
             _built[key] = cached
