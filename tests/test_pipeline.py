@@ -122,3 +122,15 @@ def test_catalog_tables_and_view(spark, small):
     got = spark.sql("SELECT month_start, revenue FROM t_gold.revenue_over_time ORDER BY month_start").collect()
     assert [r.revenue for r in got] == [Decimal("28.46"), Decimal("17.49")]
     assert spark.table("t_silver.orders").count() == 6
+
+
+def test_build_without_broadcasts_gives_the_same_star(spark, small, tmp_path, monkeypatch):
+    from tillstar.operators import linking
+
+    raw, star = small
+    monkeypatch.setattr(linking, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(linking, "MAX_HOT_KEYS", 3)
+    shuffled = build_star(spark, raw, str(tmp_path / "wh"))
+    for layer, table in [("silver", "orders"), ("silver", "order_items"), ("gold", "fact_sales")]:
+        a, b = star.warehouse.read(layer, table), shuffled.warehouse.read(layer, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -1,9 +1,11 @@
 """Joins against lookup tables and dimensions.
 
 A lookup side is broadcast only when its row count, measured on the stored
-table, is below a limit; beyond it the join is a shuffle join, where Spark's
-adaptive execution splits partitions of hot keys on the large side (a key
-account or a best-selling product can carry a large share of all rows).
+table, is below a limit.  Beyond it the join shuffles both sides on the
+key, and keys that carry a large share of the other side (a key account, a
+best-selling product) are split off first: their few lookup rows are
+broadcast to wherever those rows are, so no single task receives a hot key's
+rows.  The remaining rows take the ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -12,25 +14,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
+MAX_HOT_KEYS = 10_000
 
 
-def sized_broadcast(lookup: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(lookup)`` when its measured row count is within ``limit``, else ``lookup`` unchanged."""
+def sized_broadcast(lookup: DataFrame, rows: int | None = None, limit: int | None = None) -> DataFrame:
+    """``broadcast(lookup)`` when its measured row count is within ``limit`` (default ``BROADCAST_ROWS``)."""
+    limit = BROADCAST_ROWS if limit is None else limit
     if rows is None:
         rows = lookup.count()
     return F.broadcast(lookup) if rows <= limit else lookup
 
 
+def hot_keys(df: DataFrame, key: str, rows: int, max_keys: int) -> DataFrame:
+    """Keys holding more than ``rows / max_keys`` rows of ``df``: at most ``max_keys`` of them.
+
+    One aggregation over the key column, combined map-side before its shuffle.
+    """
+    threshold = max(1, rows // max_keys)
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > threshold)
+        .select(key)
+    )
+
+
+def skew_split_join(
+    df: DataFrame, lookup: DataFrame, key: str, how: str = "left", max_keys: int | None = None
+) -> DataFrame:
+    """Equi-join ``df`` to a one-row-per-key ``lookup`` on ``key`` with hot keys split off.
+
+    The hot-key set and the lookup rows for it have at most ``max_keys``
+    rows, so both are broadcast; every other row of ``df`` goes through a
+    shuffle join.  The result equals ``df.join(lookup, key, how)`` for
+    ``how`` in ``left`` and ``inner``.
+    """
+    rows = df.count()
+    hot = hot_keys(df, key, rows, MAX_HOT_KEYS if max_keys is None else max_keys)
+    hot_b = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    marked = df.join(hot_b, key, "left")
+    hot_rows = marked.where(F.col("_hot")).drop("_hot")
+    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot")
+    hot_lookup = F.broadcast(lookup.join(F.broadcast(hot), key, "left_semi"))
+    return hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(lookup, key, how))
+
+
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
-    on: str | list[str],
+    on: str,
     how: str = "left",
     rows: int | None = None,
-    limit: int = BROADCAST_ROWS,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Equi-join ``df`` to a one-row-per-key ``lookup``; a left join never drops or repeats rows of ``df``."""
-    return df.join(sized_broadcast(lookup, rows, limit), on, how)
+    """Equi-join ``df`` to a one-row-per-key ``lookup``; a left join never drops or repeats rows of ``df``.
+
+    ``rows`` is the lookup's row count when known (a stored table's count);
+    ``limit`` defaults to ``BROADCAST_ROWS``.
+    """
+    limit = BROADCAST_ROWS if limit is None else limit
+    if rows is None:
+        rows = lookup.count()
+    if rows <= limit:
+        return df.join(F.broadcast(lookup), on, how)
+    return skew_split_join(df, lookup, on, how)
 
 
 def unmatched(df: DataFrame, lookup: DataFrame, on: str | list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import dates, numbers
 from tillstar.operators.keys import dense_keys
-from tillstar.operators.linking import lookup_join, sized_broadcast
+from tillstar.operators.linking import lookup_join
 from tillstar.plans.star_sql import star_query
 
 
@@ -112,11 +112,17 @@ def order_keys(
     )
 
 
-def fact_lines(items: DataFrame, keyed_orders: DataFrame, dim_prod: DataFrame, product_rows: int | None = None) -> DataFrame:
+def fact_lines(
+    items: DataFrame,
+    keyed_orders: DataFrame,
+    dim_prod: DataFrame,
+    product_rows: int | None = None,
+    order_rows: int | None = None,
+) -> DataFrame:
     """Every silver line with its order's keys and status, its product key and line total (no sales_key)."""
     prod = dim_prod.select("product_id", "product_key")
-    lines = items.join(keyed_orders, "order_id", "left")
-    lines = lines.join(sized_broadcast(prod, product_rows), "product_id", "left")
+    lines = lookup_join(items, keyed_orders, "order_id", "left", rows=order_rows)
+    lines = lookup_join(lines, prod, "product_id", "left", rows=product_rows)
     return lines.select(
         "order_id",
         "item_id",
@@ -137,9 +143,10 @@ def fact_sales(
     dim_prod: DataFrame,
     item_rows: int | None = None,
     product_rows: int | None = None,
+    order_rows: int | None = None,
 ) -> DataFrame:
     """The sales fact: one row per silver line, sales_key 1..n by ascending item_id."""
-    lines = fact_lines(items, keyed_orders, dim_prod, product_rows)
+    lines = fact_lines(items, keyed_orders, dim_prod, product_rows, order_rows)
     keyed = dense_keys(lines, "item_id", "sales_key", rows=item_rows, key_source=items.select("item_id"))
     return keyed.select(*FACT_COLUMNS)
 

@@ -131,7 +131,12 @@ def refresh_gold(warehouse: Warehouse, as_of: dt.date | None = None) -> LayerRes
         run,
         "fact_sales",
         gold.fact_sales(
-            s["order_items"], keyed_orders, dp, item_rows=n["order_items"], product_rows=counts["dim_product"]
+            s["order_items"],
+            keyed_orders,
+            dp,
+            item_rows=n["order_items"],
+            product_rows=counts["dim_product"],
+            order_rows=n["orders"],
         ),
     )
 
