@@ -20,6 +20,7 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 ROWS_PER_RANGE = 2_000_000
+MIN_ROWS_PER_RANGE = 50_000
 MAX_RANGES = 20_000
 
 
@@ -42,9 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def range_count(rows: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
-    """Number of ranges for a table of ``rows`` rows."""
-    return max(1, min(max_ranges, math.ceil(rows / rows_per_range)))
+def range_count(rows: int, parallelism: int = 1) -> int:
+    """Number of ranges for a table of ``rows`` rows.
+
+    At most ``ROWS_PER_RANGE`` rows per range; a table large enough is also
+    spread over at least ``parallelism`` ranges (each of at least
+    ``MIN_ROWS_PER_RANGE`` rows), so the numbered table is written, and later
+    scanned, in parallel.
+    """
+    by_size = math.ceil(rows / ROWS_PER_RANGE)
+    by_cores = min(parallelism, rows // MIN_ROWS_PER_RANGE)
+    return max(1, min(MAX_RANGES, max(by_size, by_cores)))
 
 
 def range_splits(df: DataFrame, column: str, ranges: int) -> list[float]:
@@ -89,7 +98,8 @@ def dense_keys(
     source = key_source if key_source is not None else df
     if rows is None:
         rows = source.count()
-    splits = range_splits(source.select(order_column), order_column, range_count(rows))
+    ranges = range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
+    splits = range_splits(source.select(order_column), order_column, ranges)
     counts = with_range(source.select(order_column), order_column, splits).groupBy("_range").agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -158,7 +168,8 @@ def running_max_before(
     """
     if rows is None:
         rows = df.count()
-    splits = range_splits(df.select(order_column), order_column, range_count(rows))
+    ranges = range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
+    splits = range_splits(df.select(order_column), order_column, ranges)
     ranged = with_range(df, order_column, splits)
     per_range = ranged.groupBy("_range").agg(F.max(value_column).alias("_range_max"))
     w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

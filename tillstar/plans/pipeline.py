@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,18 @@ def _written(run: LayerRun, table: str, df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def _all_written(run: LayerRun, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, tuple[DataFrame, int]]:
+    """Write independent tables of one run concurrently (one Spark job each) and wait for all.
+
+    The first failure is raised once every write has finished, so the run is
+    never committed with a table missing.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(lambda n=name, f=make: _written(run, n, f())) for name, make in tables.items()}
+        wait(list(futures.values()))
+    return {name: f.result() for name, f in futures.items()}
+
+
 def spread(df: DataFrame, min_parts: int) -> DataFrame:
     """Spread a table read in fewer than ``min_parts`` splits over ``min_parts`` load_seq ranges.
 
@@ -56,10 +70,14 @@ def land_bronze(warehouse: Warehouse, raw: dict[str, DataFrame]) -> LayerResult:
     run = warehouse.start("bronze")
     result = LayerResult("bronze", run.run_id)
     min_parts = warehouse.spark.sparkContext.defaultParallelism
-    for name in RAW_TABLES:
+
+    def copy(name: str) -> DataFrame:
         schema = export_schema(name)
-        df = raw[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        _, result.row_counts[name] = _written(run, name, spread(df, min_parts))
+        return spread(raw[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), min_parts)
+
+    written = _all_written(run, {name: (lambda n=name: copy(n)) for name in RAW_TABLES})
+    for name in RAW_TABLES:
+        result.row_counts[name] = written[name][1]
         log.info("bronze %s: %d rows loaded", name, result.row_counts[name])
     run.commit()
     return result
@@ -71,35 +89,44 @@ def refresh_silver(warehouse: Warehouse, bronze: dict[str, DataFrame]) -> LayerR
     result = LayerResult("silver", run.run_id)
     counts = result.row_counts
 
-    stores, counts["stores"] = _written(run, "stores", silver.clean_stores(bronze["raw_stores"]))
+    masters = _all_written(
+        run,
+        {
+            "stores": lambda: silver.clean_stores(bronze["raw_stores"]),
+            "products": lambda: silver.clean_products(bronze["raw_products"]),
+            "customers": lambda: silver.clean_customers(bronze["raw_customers"]),
+        },
+    )
+    (stores, counts["stores"]), (products, counts["products"]), (customers, counts["customers"]) = (
+        masters["stores"],
+        masters["products"],
+        masters["customers"],
+    )
     quality.require_none(quality.key_violations(stores, "stores", "store_id"), "silver stores key")
-
-    products, counts["products"] = _written(run, "products", silver.clean_products(bronze["raw_products"]))
     quality.require_none(quality.key_violations(products, "products", "product_id"), "silver products key")
-
-    customers, counts["customers"] = _written(
-        run, "customers", silver.clean_customers(bronze["raw_customers"])
-    )
     quality.require_none(quality.key_violations(customers, "customers", "customer_id"), "silver customers key")
 
     resolved = silver.resolve_orders(
         silver.kept_orders(bronze["raw_orders"]), customers, lookup_rows=counts["customers"]
     ).persist()
     try:
-        orders, counts["orders"] = _written(run, "orders", silver.silver_orders_table(resolved))
+        moves = _all_written(
+            run,
+            {
+                "orders": lambda: silver.silver_orders_table(resolved),
+                "order_items": lambda: silver.clean_items(
+                    silver.kept_items(bronze["raw_order_items"]), products, lookup_rows=counts["products"]
+                ),
+            },
+        )
+        (orders, counts["orders"]), (items, counts["order_items"]) = moves["orders"], moves["order_items"]
         quality.require_none(quality.key_violations(orders, "orders", "order_id"), "silver orders key")
+        quality.require_none(quality.key_violations(items, "order_items", "item_id"), "silver order_items key")
         _, unmatched = _written(run, UNMATCHED_TABLE, silver.unmatched_customers(resolved))
     finally:
         resolved.unpersist()
     log.info("silver orders: %d orders name no known customer", unmatched)
 
-    items, counts["order_items"] = _written(
-        run,
-        "order_items",
-        silver.clean_items(silver.kept_items(bronze["raw_order_items"]), products, lookup_rows=counts["products"]),
-    )
-    quality.require_none(quality.key_violations(items, "order_items", "item_id"), "silver order_items key")
-
     run.commit()
     return result
 
@@ -113,10 +140,17 @@ def refresh_gold(warehouse: Warehouse, as_of: dt.date | None = None) -> LayerRes
     result = LayerResult("gold", run.run_id)
     counts = result.row_counts
 
-    dc, counts["dim_customer"] = _written(run, "dim_customer", gold.dim_customer(s["customers"], n["customers"]))
-    dp, counts["dim_product"] = _written(run, "dim_product", gold.dim_product(s["products"], n["products"]))
-    ds, counts["dim_store"] = _written(run, "dim_store", gold.dim_store(s["stores"], n["stores"]))
-    dd, counts["dim_date"] = _written(run, "dim_date", gold.dim_date(spark, s["orders"], as_of))
+    dims = _all_written(
+        run,
+        {
+            "dim_customer": lambda: gold.dim_customer(s["customers"], n["customers"]),
+            "dim_product": lambda: gold.dim_product(s["products"], n["products"]),
+            "dim_store": lambda: gold.dim_store(s["stores"], n["stores"]),
+            "dim_date": lambda: gold.dim_date(spark, s["orders"], as_of),
+        },
+    )
+    (dc, counts["dim_customer"]), (dp, counts["dim_product"]) = dims["dim_customer"], dims["dim_product"]
+    (ds, counts["dim_store"]), (dd, counts["dim_date"]) = dims["dim_store"], dims["dim_date"]
 
     keyed_orders = gold.order_keys(
         s["orders"],
