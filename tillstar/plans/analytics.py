@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import dates, numbers
-from tillstar.operators.linking import sized_broadcast
+from tillstar.operators.linking import lookup_join, sized_broadcast
 from tillstar.operators.ranking import dense_rank_in_group, first_k_per_group, top_k_per_group
 from tillstar.plans.reports import (
     REVENUE,
@@ -32,6 +32,11 @@ def _dim(df: DataFrame, *cols: str) -> DataFrame:
     return sized_broadcast(df.select(*cols))
 
 
+def _with_customer(rows: DataFrame, dim_customer: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
+    """Attach customer columns; beyond the broadcast limit, hot customers (key accounts) are split off."""
+    return lookup_join(rows, dim_customer.select("customer_key", *cols), "customer_key", how)
+
+
 # --- revenue breakdowns -------------------------------------------------------
 
 
@@ -113,9 +118,7 @@ FROM (SELECT p.category, a.month_start, CAST(sum(a.line_total) AS DECIMAL(20,2))
 
 def revenue_pivot_customer_type(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Monthly active revenue pivoted into exactly 'Business', exactly 'Private' and everything else."""
-    rows = with_calendar(active(fact), dim_date).join(
-        _dim(dim_customer, "customer_key", "customer_type"), "customer_key", "left"
-    )
+    rows = _with_customer(with_calendar(active(fact), dim_date), dim_customer, "customer_type", how="left")
     kind = (
         F.when(F.col("customer_type") == "Business", "business")
         .when(F.col("customer_type") == "Private", "private")

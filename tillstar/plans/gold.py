@@ -145,10 +145,14 @@ def fact_sales(
     product_rows: int | None = None,
     order_rows: int | None = None,
 ) -> DataFrame:
-    """The sales fact: one row per silver line, sales_key 1..n by ascending item_id."""
+    """The sales fact: one row per silver line, sales_key 1..n by ascending item_id.
+
+    Each file is sorted by date_key, so Parquet row-group statistics let
+    reports over a time window skip the rest.
+    """
     lines = fact_lines(items, keyed_orders, dim_prod, product_rows, order_rows)
     keyed = dense_keys(lines, "item_id", "sales_key", rows=item_rows, key_source=items.select("item_id"))
-    return keyed.select(*FACT_COLUMNS)
+    return keyed.select(*FACT_COLUMNS).sortWithinPartitions("date_key", "sales_key")
 
 
 def revenue_view_sql(fact_table: str, date_table: str) -> str:

@@ -50,6 +50,21 @@ def anchor_date(fact: DataFrame, dim_date: DataFrame) -> dt.date | None:
     return dim_date.where(F.col("date_key") == F.lit(top)).first()["full_date"]
 
 
+def date_key_range(dim_date: DataFrame, first: dt.date, last: dt.date | None = None) -> Column:
+    """Filter on the fact's date_key for full_date in [first, last] (``last`` open when None).
+
+    date_key grows with full_date without gaps, so the window is one key
+    range: a literal predicate the Parquet scan of the fact can push down.
+    """
+    days = dim_date.where(F.col("full_date") >= F.lit(first))
+    if last is not None:
+        days = days.where(F.col("full_date") <= F.lit(last))
+    lo, hi = days.agg(F.min("date_key"), F.max("date_key")).first()
+    if lo is None:
+        return F.lit(False)
+    return F.col("date_key").between(F.lit(lo), F.lit(hi))
+
+
 def revenue_sum(c: str = "line_total") -> Column:
     return F.sum(c).cast(REVENUE)
 
@@ -78,8 +93,7 @@ def top_products_by_region(
         return fact.sparkSession.createDataFrame([], schema)
     this_q = dt.date(anchor.year, 3 * ((anchor.month - 1) // 3) + 1, 1)
     prev_q = dt.date(this_q.year - 1, 10, 1) if this_q.month == 1 else dt.date(this_q.year, this_q.month - 3, 1)
-    window = dim_date.where(F.col("full_date").between(F.lit(prev_q), F.lit(this_q - dt.timedelta(days=1))))
-    rows = active(fact).join(sized_broadcast(window.select("date_key")), "date_key")
+    rows = active(fact).where(date_key_range(dim_date, prev_q, this_q - dt.timedelta(days=1)))
     rows = rows.join(sized_broadcast(dim_product.select("product_key", "product_title")), "product_key")
     rows = rows.join(sized_broadcast(dim_store.select("store_key", "region")), "store_key")
     summed = rows.groupBy("region", "product_title").agg(revenue_sum().alias("revenue"))
@@ -104,9 +118,8 @@ def customer_value_segments(
     schema = "customer_key bigint, full_name string, total_revenue decimal(20,2), segment string"
     if anchor is None:
         return fact.sparkSession.createDataFrame([], schema)
-    lower = F.add_months(F.lit(anchor), -months)
-    recent = dim_date.where(F.col("full_date") >= lower).select("date_key")
-    rows = active(fact).where(F.col("customer_key").isNotNull()).join(sized_broadcast(recent), "date_key")
+    lower = fact.sparkSession.range(1).select(F.add_months(F.lit(anchor), -months)).first()[0]
+    rows = active(fact).where(F.col("customer_key").isNotNull() & date_key_range(dim_date, lower))
     totals = rows.groupBy("customer_key").agg(revenue_sum().alias("total_revenue"))
     tiled = exact_ntile(
         totals, [F.col("total_revenue").desc_nulls_first(), F.col("customer_key").asc()], tiles, "_tile"
