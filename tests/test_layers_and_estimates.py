@@ -1,8 +1,5 @@
 """Layer reports, and the approximate and model jobs checked against exact answers or held-out data."""
 
-import duckdb
-import pytest
-from oracle import duckdb_rows
 from pyspark.sql import functions as F
 
 from tillstar import jobs

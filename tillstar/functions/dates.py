@@ -51,11 +51,6 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(_col(d), "month")
 
 
-def quarter_start(d: Column | str) -> Column:
-    """First day of the date's calendar quarter, as a date."""
-    return F.trunc(_col(d), "quarter")
-
-
 def month_name(d: Column | str) -> Column:
     """Full English month name, e.g. January."""
     return F.date_format(_col(d), "MMMM")

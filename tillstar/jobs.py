@@ -300,9 +300,7 @@ def unresolved_item_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = star_for(spark, raw_dir)
-    return s.silver("order_items").join(s.silver("orders").select("order_id"), "order_id", "left_anti").select(
-        "item_id", "order_id", "price"
-    )
+    return data_quality.orphan_order_items(s.silver("order_items"), s.silver("orders"))
 
 
 def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:

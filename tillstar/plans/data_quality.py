@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import dates, numbers, text
 from tillstar.operators.dedup import copies_summary
 from tillstar.operators.keys import running_max_before
+from tillstar.operators.linking import unmatched
 from tillstar.plans import gold, silver
 from tillstar.plans.quality import key_violations, missing_references
 from tillstar.plans.star_sql import blank_null, name_key, parse_date, star_query, strip, title_case
@@ -216,7 +217,12 @@ def unresolved_item_products(raw_items: DataFrame, products: DataFrame) -> DataF
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Silver orders that no silver line refers to."""
-    return orders.join(items.select("order_id"), "order_id", "left_anti").select("order_id", "order_date", "status")
+    return unmatched(orders, items.select("order_id"), "order_id").select("order_id", "order_date", "status")
+
+
+def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Silver lines whose order number has no silver order; they stay in the fact with NULL order keys."""
+    return unmatched(items, orders.select("order_id"), "order_id").select("item_id", "order_id", "price")
 
 
 def late_arriving_orders(orders: DataFrame, lateness: int = 30) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import dates, numbers, text
-from tillstar.operators.dedup import keep_first, lookup_keep_last
+from tillstar.operators.dedup import distinct_rows, keep_first, lookup_keep_last
 from tillstar.operators.linking import lookup_join
 from tillstar.plans.star_sql import star_query
 
@@ -44,12 +44,13 @@ def kept_stores(raw_stores: DataFrame) -> DataFrame:
 
 def clean_stores(raw_stores: DataFrame, strict: bool = True) -> DataFrame:
     """Integer id, title-cased title, city as is, region 'West' when NULL or ''; identical rows collapse."""
-    return kept_stores(raw_stores).select(
+    cleaned = kept_stores(raw_stores).select(
         _int(F.col("store_id"), "store_id", strict, strip=False).alias("store_id"),
         text.title_case("title").alias("title"),
         F.col("city"),
         text.fill_default_text("region", "West").alias("region"),
-    ).distinct()
+    )
+    return distinct_rows(cleaned)
 
 
 # --- products ---------------------------------------------------------------
