@@ -149,12 +149,8 @@ def tile_of_position(pos: Column, n: Column, tiles: int) -> Column:
 def exact_ntile(df: DataFrame, order: list[Column | str], tiles: int, tile_name: str) -> DataFrame:
     """Add an exact NTILE(tiles) over a global order without a single-partition window."""
     positioned = global_positions(df, order, "_pos")
-    n = positioned.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        positioned.crossJoin(F.broadcast(n))
-        .withColumn(tile_name, tile_of_position(F.col("_pos"), F.col("_total"), tiles))
-        .drop("_pos", "_total")
-    )
+    total = F.lit(positioned.count())
+    return positioned.withColumn(tile_name, tile_of_position(F.col("_pos"), total, tiles)).drop("_pos")
 
 
 def running_max_before(

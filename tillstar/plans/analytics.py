@@ -271,7 +271,7 @@ WHERE rnk <= 10""",
 def product_pair_association(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Support, confidence and lift of every ordered product pair bought together in ``min_orders`` baskets."""
     basket = baskets(fact)
-    n = basket.agg(F.count_distinct("order_id").alias("n_baskets"))
+    n_baskets = F.lit(basket.agg(F.count_distinct("order_id")).first()[0])
     per_product = basket.groupBy("product_key").agg(F.count(F.lit(1)).alias("holding"))
     pairs = pair_counts(basket).where(F.col("pair_count") >= min_orders)
     both = pairs.select(
@@ -283,8 +283,8 @@ def product_pair_association(fact: DataFrame, min_orders: int = 20) -> DataFrame
     )
     hx = per_product.select(F.col("product_key").alias("product_x"), F.col("holding").alias("hx"))
     hy = per_product.select(F.col("product_key").alias("product_y"), F.col("holding").alias("hy"))
-    joined = both.join(hx, "product_x").join(hy, "product_y").crossJoin(F.broadcast(n))
-    support = F.col("together") / F.col("n_baskets")
+    joined = both.join(hx, "product_x").join(hy, "product_y")
+    support = F.col("together") / n_baskets
     confidence = F.col("together") / F.col("hx")
     return joined.select(
         "product_x",
@@ -292,7 +292,7 @@ def product_pair_association(fact: DataFrame, min_orders: int = 20) -> DataFrame
         F.col("together").cast("bigint"),
         support.cast("double").alias("support"),
         confidence.cast("double").alias("confidence"),
-        (confidence / (F.col("hy") / F.col("n_baskets"))).cast("double").alias("lift"),
+        (confidence / (F.col("hy") / n_baskets)).cast("double").alias("lift"),
     )
 
 
