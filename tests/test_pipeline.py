@@ -132,3 +132,18 @@ def test_build_without_broadcasts_gives_the_same_star(spark, small, tmp_path, mo
     for layer, table in [("silver", "orders"), ("silver", "order_items"), ("gold", "fact_sales")]:
         a, b = star.warehouse.read(layer, table), shuffled.warehouse.read(layer, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_view_follows_a_replaced_gold_layer(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    first = build_star(spark, write_exports(spark, str(tmp_path / "a"), small_exports()), root)
+    pipeline.register_catalog(spark, first.warehouse, prefix="v_")
+    before = spark.sql("SELECT sum(revenue) AS r FROM v_gold.revenue_over_time").first().r
+    rows = small_exports()
+    # one more completed order with one line of 10.00, made up for the test
+    rows["raw_orders"].append(("1010", "Ada Lind", "1", "2024-04-02", "completed", 20))
+    rows["raw_order_items"].append(("5020", "1010", "Paper A4", "1", "10.00", 30))
+    second = build_star(spark, write_exports(spark, str(tmp_path / "b"), rows), root)
+    pipeline.register_catalog(spark, second.warehouse, prefix="v_")
+    after = spark.sql("SELECT sum(revenue) AS r FROM v_gold.revenue_over_time").first().r
+    assert after - before == Decimal("10.00")

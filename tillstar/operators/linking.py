@@ -16,12 +16,26 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 MAX_HOT_KEYS = 10_000
 
+_counts: dict[int, int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of ``df``, remembered per query plan.
+
+    Stored tables are never changed in place (a rebuild writes new files),
+    so a plan's count stays valid for the whole application.
+    """
+    key = df.semanticHash()
+    if key not in _counts:
+        _counts[key] = df.count()
+    return _counts[key]
+
 
 def sized_broadcast(lookup: DataFrame, rows: int | None = None, limit: int | None = None) -> DataFrame:
     """``broadcast(lookup)`` when its measured row count is within ``limit`` (default ``BROADCAST_ROWS``)."""
     limit = BROADCAST_ROWS if limit is None else limit
     if rows is None:
-        rows = lookup.count()
+        rows = row_count(lookup)
     return F.broadcast(lookup) if rows <= limit else lookup
 
 
@@ -75,7 +89,7 @@ def lookup_join(
     """
     limit = BROADCAST_ROWS if limit is None else limit
     if rows is None:
-        rows = lookup.count()
+        rows = row_count(lookup)
     if rows <= limit:
         return df.join(F.broadcast(lookup), on, how)
     return skew_split_join(df, lookup, on, how)

@@ -37,8 +37,7 @@ class LayerResult:
 
 
 def _written(run: LayerRun, table: str, df: DataFrame) -> tuple[DataFrame, int]:
-    stored = run.write(table, df)
-    return stored, stored.count()
+    return run.write_counted(table, df)
 
 
 def _all_written(run: LayerRun, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, tuple[DataFrame, int]]:

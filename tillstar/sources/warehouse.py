@@ -19,7 +19,8 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -84,8 +85,13 @@ class LayerRun:
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write one table of this run and return it read back from storage."""
-        df.write.mode("errorifexists").parquet(self.path(table))
-        return self.read(table)
+        return self.write_counted(table, df)[0]
+
+    def write_counted(self, table: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write one table of this run; the row count is observed by the write job itself."""
+        seen = Observation(f"rows_written_{self.layer}_{table}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self.path(table))
+        return self.read(table), int(seen.get["rows"])
 
     def read(self, table: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(self.path(table))
