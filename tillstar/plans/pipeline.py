@@ -53,15 +53,17 @@ def _all_written(run: LayerRun, tables: dict[str, Callable[[], DataFrame]]) -> d
 
 
 def spread(df: DataFrame, min_parts: int) -> DataFrame:
-    """Spread a table read in fewer than ``min_parts`` splits over ``min_parts`` load_seq ranges.
+    """Spread a table read in fewer than ``min_parts`` splits evenly over ``min_parts`` files.
 
     An export that arrives as one large file would otherwise be scanned by a
     single task in every later job; one that already has many splits is
-    written as it is, without a shuffle.
+    written as it is, without a shuffle.  Hashing the unique load_seq needs
+    neither a sampling pass (range partitioning) nor a local sort of all rows
+    (round-robin, which sorts to stay deterministic on retries).
     """
     if df.rdd.getNumPartitions() >= min_parts:
         return df
-    return df.repartitionByRange(min_parts, "load_seq")
+    return df.repartition(min_parts, "load_seq")
 
 
 def land_bronze(warehouse: Warehouse, raw: dict[str, DataFrame]) -> LayerResult:
@@ -229,7 +231,11 @@ def run_bronze(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> Layer
 
 
 def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: warehouse.read("bronze", name) for name in RAW_TABLES}
+    """The current bronze copies, read with each export's fixed schema."""
+    return {
+        name: warehouse.spark.read.schema(export_schema(name)).parquet(warehouse.path("bronze", name))
+        for name in RAW_TABLES
+    }
 
 
 def run_star_schema(
