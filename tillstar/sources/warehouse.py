@@ -19,8 +19,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -88,10 +87,10 @@ class LayerRun:
         return self.write_counted(table, df)[0]
 
     def write_counted(self, table: str, df: DataFrame) -> tuple[DataFrame, int]:
-        """Write one table of this run; the row count is observed by the write job itself."""
-        seen = Observation(f"rows_written_{self.layer}_{table}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self.path(table))
-        return self.read(table), int(seen.get["rows"])
+        """Write one table of this run; return it read back and its row count (from the Parquet footers)."""
+        df.write.mode("errorifexists").parquet(self.path(table))
+        stored = self.read(table)
+        return stored, stored.count()
 
     def read(self, table: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(self.path(table))
