@@ -30,3 +30,18 @@ def test_lookup_join_uses_the_split_path_beyond_the_limit(spark):
     out = linking.lookup_join(big, lookup, "k", "left", rows=4, limit=0)
     assert out.count() == 500
     assert out.where(F.col("v").isNull()).count() == 100
+
+
+def test_chunked_pairs_of_large_baskets_equal_the_plain_self_join(spark):
+    from tillstar.plans import reports
+
+    rng = random.Random(9)
+    rows = [(1, p) for p in range(1, 120)]  # one large basket
+    rows += [(o, p) for o in range(2, 60) for p in rng.sample(range(1, 200), rng.randint(1, 8))]
+    basket = spark.createDataFrame(rows, "order_id bigint, product_key bigint").repartition(4)
+    ours = reports.pair_counts(basket, hot_products=50)
+    a = basket.select("order_id", F.col("product_key").alias("key_a"))
+    b = basket.select("order_id", F.col("product_key").alias("key_b"))
+    ref = a.join(b, "order_id").where("key_a < key_b").groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    assert ours.count() == ref.count()
+    assert ours.exceptAll(ref).count() == 0 and ref.exceptAll(ours).count() == 0

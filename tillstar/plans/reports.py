@@ -149,17 +149,50 @@ def baskets(fact: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(basket: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+HOT_BASKET_PRODUCTS = 1_000
+BASKET_CHUNKS = 16
+
+
+def _pair_rows(basket: DataFrame, keys: list[str]) -> DataFrame:
+    a = basket.select(*keys, F.col("product_key").alias("key_a"))
+    b = basket.select(*keys, F.col("product_key").alias("key_b"))
+    return a.join(b, keys).where(F.col("key_a") < F.col("key_b")).select(*keys, "key_a", "key_b")
+
+
+def _chunked_pair_rows(basket: DataFrame, keys: list[str], chunks: int) -> DataFrame:
+    """Pairs of large baskets, spread over ``chunks * (chunks + 1) / 2`` join keys per basket.
+
+    Products are hashed into chunks; chunk pair (lo, hi) with lo <= hi joins
+    the products of chunk lo with those of chunk hi, so each unordered pair
+    is formed in exactly one chunk pair and no task holds a whole basket.
+    """
+    c = F.pmod(F.xxhash64("product_key"), F.lit(chunks)).cast("int")
+    tagged = basket.withColumn("_c", c)
+    upper = F.sequence(F.col("_c"), F.lit(chunks - 1))
+    lower = F.sequence(F.lit(0), F.col("_c"))
+    a = tagged.select(*keys, F.col("_c").alias("_lo"), F.explode(upper).alias("_hi"), F.col("product_key").alias("p"))
+    b = tagged.select(*keys, F.explode(lower).alias("_lo"), F.col("_c").alias("_hi"), F.col("product_key").alias("q"))
+    joined = a.join(b, [*keys, "_lo", "_hi"])
+    same_chunk = F.col("_lo") == F.col("_hi")
+    kept = joined.where((same_chunk & (F.col("p") < F.col("q"))) | (~same_chunk & (F.col("p") != F.col("q"))))
+    return kept.select(*keys, F.least("p", "q").alias("key_a"), F.greatest("p", "q").alias("key_b"))
+
+
+def pair_counts(basket: DataFrame, extra_keys: list[str] | None = None, hot_products: int | None = None) -> DataFrame:
     """Orders holding each product pair (product_key a < b), counted on keys.
 
     The inputs are distinct products per order, so an order with k products
     yields k(k-1)/2 pairs, bounded by the catalogue size rather than by its
-    number of lines.
+    number of lines.  Orders with more than ``hot_products`` products have
+    their pairs formed chunk pair by chunk pair, in parallel.
     """
     keys = ["order_id", *(extra_keys or [])]
-    a = basket.select(*keys, F.col("product_key").alias("key_a"))
-    b = basket.select(*keys, F.col("product_key").alias("key_b"))
-    pairs = a.join(b, keys).where(F.col("key_a") < F.col("key_b"))
+    limit = HOT_BASKET_PRODUCTS if hot_products is None else hot_products
+    sizes = basket.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    hot = sizes.where(F.col("_k") > limit).select(*keys)
+    small = basket.join(hot, keys, "left_anti")
+    large = basket.join(hot, keys, "left_semi")
+    pairs = _pair_rows(small, keys).unionByName(_chunked_pair_rows(large, keys, BASKET_CHUNKS))
     return pairs.groupBy(*(extra_keys or []), "key_a", "key_b").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
