@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.plans.reports import baskets
+from tillstar.plans.reports import basket_pairs, baskets
 from tillstar.plans.star_sql import star_query
 
 
@@ -23,9 +23,9 @@ def frequent_product_sets(fact: DataFrame, min_orders: int = 50) -> DataFrame:
     )
     kept = basket.join(singles.select("product_key"), "product_key", "left_semi")
 
-    a = kept.select("order_id", F.col("product_key").alias("p1"))
-    b = kept.select("order_id", F.col("product_key").alias("p2"))
-    pair_rows = a.join(b, "order_id").where(F.col("p1") < F.col("p2"))
+    pair_rows = basket_pairs(kept, ["order_id"]).select(
+        "order_id", F.col("key_a").alias("p1"), F.col("key_b").alias("p2")
+    )
     pairs = pair_rows.groupBy("p1", "p2").agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders
     )

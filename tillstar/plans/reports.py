@@ -186,14 +186,22 @@ def pair_counts(basket: DataFrame, extra_keys: list[str] | None = None, hot_prod
     number of lines.  Orders with more than ``hot_products`` products have
     their pairs formed chunk pair by chunk pair, in parallel.
     """
-    keys = ["order_id", *(extra_keys or [])]
+    pairs = basket_pairs(basket, ["order_id", *(extra_keys or [])], hot_products)
+    return pairs.groupBy(*(extra_keys or []), "key_a", "key_b").agg(F.count(F.lit(1)).alias("pair_count"))
+
+
+def basket_pairs(basket: DataFrame, keys: list[str], hot_products: int | None = None) -> DataFrame:
+    """One row (keys, key_a, key_b) per basket and product pair with key_a < key_b.
+
+    Baskets with more than ``hot_products`` products (default
+    ``HOT_BASKET_PRODUCTS``) are paired chunk pair by chunk pair.
+    """
     limit = HOT_BASKET_PRODUCTS if hot_products is None else hot_products
     sizes = basket.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
     hot = sizes.where(F.col("_k") > limit).select(*keys)
     small = basket.join(hot, keys, "left_anti")
     large = basket.join(hot, keys, "left_semi")
-    pairs = _pair_rows(small, keys).unionByName(_chunked_pair_rows(large, keys, BASKET_CHUNKS))
-    return pairs.groupBy(*(extra_keys or []), "key_a", "key_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    return _pair_rows(small, keys).unionByName(_chunked_pair_rows(large, keys, BASKET_CHUNKS))
 
 
 def titled_pairs(counts: DataFrame, dim_product: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
