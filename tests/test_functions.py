@@ -102,3 +102,19 @@ def test_line_total_overflow_stops(spark):
     df = spark.createDataFrame([(2, Decimal("99999999.99"))], "q int, p decimal(10,2)")
     with pytest.raises(Exception):
         df.select(numbers.line_total("q", "p")).collect()
+
+
+def test_strict_rules_hold_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="line total beyond"):
+            df = spark.createDataFrame([(2, Decimal("99999999.99"))], "q int, p decimal(10,2)")
+            df.select(numbers.line_total("q", "p")).collect()
+        with pytest.raises(Exception, match="qty is not a number in range"):
+            one(spark, lambda c: numbers.strict_truncated_int(c, "qty", "int"), "1e12")
+        with pytest.raises(Exception, match="is not an integer"):
+            one(spark, lambda c: numbers.strict_int(c, "id"), "99999999999999999999")
+        with pytest.raises(Exception, match="two-decimal amount"):
+            one(spark, lambda c: numbers.strict_money(c, "price"), "100000000")
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

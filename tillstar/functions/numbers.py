@@ -3,6 +3,8 @@
 Parsing failures must stop a layer rather than silently become NULL, so the
 strict parsers raise a named error from inside the plan (``raise_error``);
 the ``try_`` variants return NULL instead and feed the data-quality reports.
+All of them rely on ``try_cast`` plus explicit checks, so they behave the
+same whether or not the session runs in ANSI mode.
 """
 
 from __future__ import annotations
@@ -53,9 +55,10 @@ def strict_truncated_int(c: Column | str, what: str, int_type: str = "bigint") -
     """
     s = F.nullif(strip_ws(c), F.lit(""))
     num = s.try_cast("double")
-    return F.when(s.isNull(), F.lit(None).cast(int_type)).when(
-        num.isNotNull() & ~F.isnan(num), num.cast(int_type)
-    ).otherwise(_raise(f"{what} is not a number", s).cast(int_type))
+    whole = F.when(~F.isnan(num), num).try_cast(int_type)
+    return F.when(s.isNull(), F.lit(None).cast(int_type)).when(whole.isNotNull(), whole).otherwise(
+        _raise(f"{what} is not a number in range", s).cast(int_type)
+    )
 
 
 def try_money(c: Column | str) -> Column:
@@ -75,8 +78,16 @@ def strict_money(c: Column | str, what: str) -> Column:
 
 
 def line_total(quantity: Column | str, price: Column | str) -> Column:
-    """Quantity times unit price as money; NULL price gives NULL, overflow stops the job."""
-    return (_col(quantity) * _col(price)).cast(MONEY)
+    """Quantity times unit price as money; NULL price gives NULL, overflow stops the job.
+
+    Checked explicitly, so it stops the job whether or not the session runs
+    in ANSI mode.
+    """
+    product = _col(quantity) * _col(price)
+    total = product.try_cast(MONEY)
+    return F.when(product.isNull(), F.lit(None).cast(MONEY)).when(total.isNotNull(), total).otherwise(
+        _raise("line total beyond 99,999,999.99", product.cast("string")).cast(MONEY)
+    )
 
 
 def round_amount(c: Column | str, scale: int = 2) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions import dates, text
+from tillstar.functions import dates, numbers, text
 from tillstar.operators.linking import sized_broadcast
 from tillstar.plans import silver
 from tillstar.plans.reports import REVENUE
@@ -79,7 +79,7 @@ def revenue_by_month_stream(
         lines.join(keyed_orders, "order_id")
         .where(F.col("order_status") != "cancelled")
         .join(sized_broadcast(cal), "date_key")
-        .withColumn("line_total", (F.col("quantity") * F.col("price")).cast("decimal(10,2)"))
+        .withColumn("line_total", numbers.line_total("quantity", "price"))
     )
     monthly = rows.groupBy("year", "quarter", "month", "month_start").agg(
         F.sum("line_total").cast(REVENUE).alias("revenue")
