@@ -147,3 +147,15 @@ def test_view_follows_a_replaced_gold_layer(spark, tmp_path):
     pipeline.register_catalog(spark, second.warehouse, prefix="v_")
     after = spark.sql("SELECT sum(revenue) AS r FROM v_gold.revenue_over_time").first().r
     assert after - before == Decimal("10.00")
+
+
+def test_partition_count_does_not_change_the_tables(spark, small, tmp_path):
+    raw, star = small
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = build_star(spark, raw, str(tmp_path / "wh"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for layer, table in [("silver", "stores"), ("silver", "orders"), ("gold", "dim_customer"), ("gold", "dim_date"), ("gold", "fact_sales")]:
+        a, b = star.warehouse.read(layer, table), other.warehouse.read(layer, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
