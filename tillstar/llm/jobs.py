@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, bpe, language, quality, sharding
+from tillstar.llm import archive, bpe, language, quality, scoring, sharding
 from tillstar.llm.words import in_fold
 from tillstar.operators.keys import ensure_checkpoint_dir
 
@@ -63,3 +63,11 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under models learnt from four fifths of them."""
+    held_out = in_fold("doc_id", 5, 1)
+    return scoring.score_texts(_table(spark, tables, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
