@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, bpe, language, quality, scoring, sharding
+from tillstar.llm import archive, bpe, language, quality, scoring, sharding, toxicity
 from tillstar.llm.words import in_fold
 from tillstar.operators.keys import ensure_checkpoint_dir
 
@@ -71,3 +71,12 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     return scoring.score_texts(_table(spark, tables, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs, held_out = _table(spark, tables, "documents"), in_fold("doc_id", 5, 0)
+    model = toxicity.fit_toxicity(docs, _table(spark, tables, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
