@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, bpe, language, quality, scoring, sharding, toxicity
+from tillstar.llm import archive, bpe, language, quality, scoring, sharding, substrings, toxicity
 from tillstar.llm.words import in_fold
 from tillstar.operators.keys import ensure_checkpoint_dir
 
@@ -80,3 +80,10 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove runs of 35 words that occur twice or more from all documents; report what is left."""
+    return substrings.remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
