@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, bpe, language, quality, scoring, sharding, substrings, toxicity
+from tillstar.llm import archive, bpe, jaccard, language, quality, scoring, sharding, substrings, toxicity
 from tillstar.llm.words import in_fold
 from tillstar.operators.keys import ensure_checkpoint_dir
 
@@ -87,3 +87,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return substrings.remove_repeats(_table(spark, tables, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all documents by 5-word shingles with a Jaccard similarity of 0.75 or more."""
+    return jaccard.similar_documents(_table(spark, tables, "documents"))

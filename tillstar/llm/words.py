@@ -101,8 +101,8 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         texts = texts.combine_chunks()
     if not len(texts):
         return
-    sizes = np.asarray(texts.cast(pa.large_binary()).fill_null(b"").buffers()[1])
-    ends = np.frombuffer(sizes, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     begin = 0
     while begin < len(texts):
         end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + limit, side="right")) - 1)
