@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, bpe, jaccard, language, quality, scoring, sharding, substrings, toxicity
+from tillstar.llm import archive, bpe, decontamination, jaccard, language, quality, scoring, sharding, substrings, toxicity
 from tillstar.llm.words import in_fold
 from tillstar.operators.keys import ensure_checkpoint_dir
 
@@ -92,3 +92,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents by 5-word shingles with a Jaccard similarity of 0.75 or more."""
     return jaccard.similar_documents(_table(spark, tables, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the item and the place."""
+    return decontamination.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
