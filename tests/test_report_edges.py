@@ -3,7 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
-from tillstar.plans import gold, reports
+from pyspark.sql import functions as F
+
+from tillstar import jobs
+from tillstar.functions import numbers
+from tillstar.plans import analytics, gold, reports
 
 FACT = (
     "sales_key bigint, order_id bigint, item_id bigint, customer_key bigint, product_key bigint, "
@@ -105,3 +109,27 @@ def test_empty_share_is_null_not_a_division_error(spark):
     cal = calendar(spark)
     share = reports.multi_quarter_customer_share(fact(spark, [(1, None, 1, 1, "completed", Decimal("1"))]), cal).first()
     assert (share.multi_quarter, share.total, share.pct_multi_quarter) == (0, 0, None)
+
+
+def test_pairs_by_region_count_orders_once(spark):
+    cal = calendar(spark)
+    products, stores, _ = dims(spark)
+    d = key_of(cal, dt.date(2024, 11, 15))
+    lines = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1)]
+    rows = [(order, 1, product, d, "completed", Decimal("1")) for order, product in lines]
+    got = analytics.top_product_pairs_by_region(fact(spark, rows), products, stores).collect()
+    assert [(r.region, r.product_a, r.product_b, r.pair_count) for r in got] == [
+        ("R1", "P1", "P2", 2), ("R1", "P1", "P3", 1), ("R1", "P2", "P3", 1)
+    ]
+
+
+def test_refresh_publishes_the_revenue_view(spark, sf001):
+    rows = jobs.revenue_over_time(spark, sf001).collect()
+    assert sorted(spark.table("gold.revenue_over_time").collect()) == sorted(rows)
+
+
+def test_numbers_with_letters_are_not_numbers(spark):
+    # Made-up quantities as a damaged export could hold them.
+    texts = spark.createDataFrame([("12f",), ("12d",), ("NaN",), ("Infinity",), ("2.0",), ("-1",)], "x string")
+    assert [r[0] for r in texts.select(numbers.try_number("x")).collect()] == [None, None, None, None, 2.0, -1.0]
+    assert spark.range(1).select(numbers.try_int(F.lit("12\n"), strip=False)).first()[0] is None

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import strip_ws
 
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+NUMBER_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"  # leaves out NaN, Infinity and 12f
 MONEY = "decimal(10,2)"
 
 
@@ -44,8 +45,9 @@ def strict_int(c: Column | str, what: str, strip: bool = True) -> Column:
 
 
 def try_number(c: Column | str) -> Column:
-    """Stripped text to double, NULL when blank or not a number."""
-    return strip_ws(c).try_cast("double")
+    """Stripped text to double, NULL when blank or not a decimal number."""
+    s = strip_ws(c)
+    return F.when(s.rlike(NUMBER_SHAPE), s.try_cast("double"))
 
 
 def strict_truncated_int(c: Column | str, what: str, int_type: str = "bigint") -> Column:
@@ -54,8 +56,7 @@ def strict_truncated_int(c: Column | str, what: str, int_type: str = "bigint") -
     Blank text gives NULL; text that is not a number stops the job.
     """
     s = F.nullif(strip_ws(c), F.lit(""))
-    num = s.try_cast("double")
-    whole = F.when(~F.isnan(num), num).try_cast(int_type)
+    whole = try_number(s).try_cast(int_type)
     return F.when(s.isNull(), F.lit(None).cast(int_type)).when(whole.isNotNull(), whole).otherwise(
         _raise(f"{what} is not a number in range", s).cast(int_type)
     )

@@ -255,19 +255,6 @@ def top_product_pairs_by_region(fact: DataFrame, dim_product: DataFrame, dim_sto
     return top.select("region", "rnk", "product_a", "product_b", "pair_count")
 
 
-TOP_PRODUCT_PAIRS_BY_REGION_SQL = star_query("""
-SELECT region, CAST(rnk AS INTEGER) AS rnk, product_a, product_b, pair_count FROM (
-  SELECT region, product_a, product_b, pair_count,
-         row_number() OVER (PARTITION BY region ORDER BY pair_count DESC, product_a, product_b) AS rnk
-  FROM (SELECT f1.region, p1.product_title AS product_a, p2.product_title AS product_b, count(*) AS pair_count
-        FROM basket f1 JOIN basket f2 ON f1.order_id = f2.order_id AND f1.product_key < f2.product_key
-        JOIN dim_product p1 ON f1.product_key = p1.product_key JOIN dim_product p2 ON f2.product_key = p2.product_key
-        GROUP BY 1, 2, 3))
-WHERE rnk <= 10""",
-    """basket AS (SELECT DISTINCT s.region, a.order_id, a.product_key FROM active a
-               JOIN dim_store s ON a.store_key = s.store_key WHERE a.product_key IS NOT NULL)""")
-
-
 def product_pair_association(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Support, confidence and lift of every ordered product pair bought together in ``min_orders`` baskets."""
     basket = baskets(fact)

@@ -219,9 +219,14 @@ def register_catalog(spark: SparkSession, warehouse: Warehouse, prefix: str = ""
             spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
             spark.catalog.createTable(f"{db}.{table}", path=warehouse.path(layer, table), source="parquet")
     if warehouse.current_run("gold") is not None:
-        g = f"`{prefix}gold`"
-        view_sql = gold.revenue_view_sql(f"{g}.fact_sales", f"{g}.dim_date")
-        spark.sql(f"CREATE OR REPLACE VIEW {g}.revenue_over_time AS {view_sql}")
+        publish_revenue_view(warehouse, prefix)
+
+
+def publish_revenue_view(warehouse: Warehouse, prefix: str = "") -> None:
+    """Create or replace the view ``<prefix>gold.revenue_over_time`` over the current gold tables."""
+    tables = (f"parquet.`{warehouse.path('gold', t)}`" for t in ("fact_sales", "dim_date"))
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}gold`")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}gold`.revenue_over_time AS {gold.revenue_view_sql(*tables)}")
 
 
 def run_bronze(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> LayerResult:
@@ -245,6 +250,7 @@ def run_star_schema(
     results = [run_bronze(spark, raw_dir, warehouse)]
     results.append(refresh_silver(warehouse, bronze_tables(warehouse)))
     results.append(refresh_gold(warehouse, as_of))
+    publish_revenue_view(warehouse)
     return results
 
 

@@ -273,23 +273,3 @@ FROM (
   WHERE a.full_date >= CAST(anchor - INTERVAL 12 MONTH AS DATE)
   GROUP BY a.customer_key, c.full_name)"""
 )
-
-TOP_PRODUCT_PAIRS_SQL = star_query(
-    """
-SELECT p1.product_title AS product_a, p2.product_title AS product_b, count(*) AS pair_count
-FROM basket f1
-JOIN basket f2 ON f1.order_id = f2.order_id AND f1.product_key < f2.product_key
-JOIN dim_product p1 ON f1.product_key = p1.product_key
-JOIN dim_product p2 ON f2.product_key = p2.product_key
-GROUP BY 1, 2 ORDER BY pair_count DESC, product_a, product_b LIMIT 10""",
-    "basket AS (SELECT DISTINCT order_id, product_key FROM active WHERE product_key IS NOT NULL)",
-)
-
-MULTI_QUARTER_CUSTOMER_SHARE_SQL = star_query(
-    """
-SELECT count(*) FILTER (WHERE nq > 1) AS multi_quarter, count(*) AS total,
-       CAST(round(100.0 * count(*) FILTER (WHERE nq > 1) / NULLIF(count(*), 0), 2) AS DECIMAL(27,2))
-         AS pct_multi_quarter
-FROM (SELECT customer_key, count(DISTINCT year * 10 + quarter) AS nq
-      FROM active WHERE customer_key IS NOT NULL AND date_key IS NOT NULL GROUP BY customer_key)"""
-)

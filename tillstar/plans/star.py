@@ -77,7 +77,7 @@ def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
     return f"{base}/tillstar-warehouse/{_fingerprint(spark, raw_dir)}"
 
 
-_built: dict[tuple[str, str], Star | BaseException] = {}
+_built: dict[tuple[str, str], Star] = {}
 _bronze: dict[tuple[str, str], tuple[Warehouse, pipeline.LayerResult]] = {}
 _lock = threading.RLock()
 
@@ -111,8 +111,7 @@ def bronze_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 def star_for(spark: SparkSession, raw_dir: str) -> Star:
     """The star built from ``raw_dir``, built on first use in this application.
 
-    A failed build is remembered too and raised again, so every report on
-    inputs that break a layer fails the same way without rebuilding.
+    A failed build is not remembered: the next call starts from the raw exports.
     """
     key = _key(spark, raw_dir)
     with _lock:
@@ -122,10 +121,9 @@ def star_for(spark: SparkSession, raw_dir: str) -> Star:
                 warehouse, landed = bronze_for(spark, raw_dir)
                 results = [landed, pipeline.refresh_silver(warehouse, pipeline.bronze_tables(warehouse))]
                 results.append(pipeline.refresh_gold(warehouse))
-                cached = Star(warehouse, results)
-            except Exception as exc:  # remembered and re-raised below
-                cached = exc
-            _built[key] = cached
-    if isinstance(cached, BaseException):
-        raise cached
-    return cached
+            except Exception:
+                _bronze.pop(key, None)
+                raise
+            pipeline.publish_revenue_view(warehouse)
+            cached = _built[key] = Star(warehouse, results)
+        return cached

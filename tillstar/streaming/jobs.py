@@ -23,11 +23,14 @@ from tillstar.sources.warehouse import AppendOnlyTable
 from tillstar.streaming.stateful import first_copies
 
 
-def export_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the export files arriving under ``source_dir`` with the export's fixed schema."""
+def export_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Stream the export files arriving under ``source_dir`` with the export's fixed schema.
+
+    All files that wait are read in one batch: an arrival may span files in any
+    order, and the first copy is the one with the smallest export position.
+    """
     return (
         spark.readStream.schema(export_schema(name))
-        .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", True)
         .parquet(source_dir)
     )
@@ -43,10 +46,9 @@ def land_order_items(
     products: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Append the first copy of every order line, typed and linked like silver, to ``sink_dir``."""
-    raw = export_stream(spark, source_dir, "raw_order_items", files_per_trigger)
+    raw = export_stream(spark, source_dir, "raw_order_items")
     kept = first_copies(raw.where(~text.is_blank("item")), "item")
     lines = silver.clean_items(kept, products).select(*silver.ITEM_COLUMNS, "load_seq")
     return _run(lines.writeStream.format("parquet").outputMode("append").option("path", sink_dir), checkpoint_dir)
@@ -105,10 +107,9 @@ def unmatched_customer_alerts(
     customers: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Append one alert per newly arriving first copy of an order whose customer name matches nobody."""
-    raw = export_stream(spark, source_dir, "raw_orders", files_per_trigger)
+    raw = export_stream(spark, source_dir, "raw_orders")
     kept = first_copies(raw.where(~text.is_blank("order_nr")), "order_nr")
     lookup = silver.customer_lookup(customers)
     keyed = kept.withColumn("_name_key", text.name_match_key("customer_name"))
