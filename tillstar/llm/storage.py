@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ def saved(df: DataFrame) -> DataFrame:
     Like ``checkpoint``, this cuts the lineage and survives lost executors,
     but as compressed Parquet.
     """
+    # Spark deletes the shuffle files of finished steps when the driver's JVM collects its garbage.
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
