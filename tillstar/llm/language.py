@@ -100,7 +100,8 @@ def fit_languages(docs: DataFrame, learn_from: Column) -> LanguageModel:
         .where(F.col("_n") <= ROWS_PER_LANGUAGE)
         .select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"))
     )
-    texts = docs.select("doc_id", "text").join(picked.distinct(), F.col("doc_id") == F.col("_id")).select("text", "_lang")
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang"))
+    texts = docs.select("doc_id", "text", "lang").join(picked.distinct(), same).select("text", "_lang")
 
     def measure(part: TextSlice, rows: pa.RecordBatch) -> dict[str, object]:
         return {"x": list(ngram_shares(part)), "lang": rows.column("_lang")}

@@ -128,12 +128,12 @@ def gradients(net: Params, features: np.ndarray, labels: np.ndarray) -> tuple[fl
     }
 
 
-def train(net: Params, features: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 256, rate: float = 0.01) -> Params:
-    """Adam over shuffled batches of windows (step x window x FEATURES)."""
+def train(net: Params, features: np.ndarray, labels: np.ndarray, steps: int = 300, batch: int = 256, rate: float = 0.01) -> Params:
+    """``steps`` steps of Adam over shuffled batches of windows (step x window x FEATURES), however few there are."""
     rng = np.random.default_rng(5)
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     step = 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(labels))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
