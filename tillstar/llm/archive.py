@@ -56,10 +56,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit(_CRLF),
     )
     placed.select("page_id", "digest", header.alias("header")).write.parquet(os.path.join(path, "records"))
-    keepers = first.select(F.col("first.id").alias("keeper"), F.col("digest").alias("kept"))
+    # Joined and de-duplicated on the same two columns, so that payloads are shuffled once.
+    keeper = lambda c: F.coalesce(c.cast("string"), F.lit("")).alias("keeper")
     (
-        rows.join(keepers, F.col("page_id").eqNullSafe(F.col("keeper")) & (F.col("digest") == F.col("kept")), "left_semi")
-        .dropDuplicates(["digest"])
+        rows.select("digest", keeper(F.col("page_id")), "payload")
+        .join(first.select("digest", keeper(F.col("first.id"))), ["digest", "keeper"], "left_semi")
+        .dropDuplicates(["digest", "keeper"])
         .select("digest", "payload")
         .write.parquet(os.path.join(path, "payloads"))
     )
