@@ -108,22 +108,14 @@ def test_demand_forecast_beats_naive_forecasts_on_held_out_quarter(spark, sf001)
     hi = units.agg(F.max("q")).first()[0]
     train_units = units.where(F.col("q") < F.lit(hi))
     examples = models.demand_examples(train_units)
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    feats = ["lag1", "lag2", "lag3", "lag4", "quarter_of_year"]
-    model = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="f"),
-                             LinearRegression(featuresCol="f", labelCol="units", regParam=0.1)]).fit(
-        examples.where(F.col("q") < F.lit(hi))
-    )
+    model = models.demand_model(examples.where(F.col("q") < F.lit(hi)))
     held = models.demand_examples(units).where(F.col("q") == F.lit(hi))
     pred = model.transform(held)
     def rmse(c):
         return F.sqrt(F.avg((c - F.col("units")) ** 2))
 
     model_err, last_err, zero_err = pred.agg(
-        rmse(F.col("prediction")), rmse(F.col("lag1")), rmse(F.lit(0.0))
+        rmse(F.col("_pred")), rmse(F.col("lag1")), rmse(F.lit(0.0))
     ).first()
     assert model_err < last_err and model_err < zero_err
     assert jobs.product_demand_forecast(spark, sf001).where(F.col("forecast_units") < 0).count() == 0

@@ -108,6 +108,9 @@ def test_fact_merge_equals_full_fact_except_keys(spark, small, tmp_path):
     table = AppendOnlyTable(spark, str(tmp_path / "fact"))
     for part in (raw.where(F.col("load_seq") < 6), raw.where(F.col("load_seq") >= 6)):
         incremental.merge_fact_lines(table, part, star.silver("products"), keyed, star.dim_product)
+    clash = spark.createDataFrame([("0" + small_exports()["raw_order_items"][0][0], "1001", "x", "1", "1", 99)], export_schema("raw_order_items"))
+    with pytest.raises(Exception, match="already stored"):
+        incremental.merge_fact_lines(table, clash, star.silver("products"), keyed, star.dim_product)
     merged = table.read(incremental.FACT_STATE_SCHEMA)
     assert merged.select("sales_key").distinct().count() == merged.count() == 9
     assert rows_of(merged.select(*incremental.FACT_COLUMNS)) == rows_of(star.fact.select(*incremental.FACT_COLUMNS))

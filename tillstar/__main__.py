@@ -22,15 +22,18 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__.splitlines()[0])
     parser.add_argument("raw_dir", help="folder holding raw_stores.parquet ... raw_order_items.parquet")
     parser.add_argument("--warehouse", help="warehouse root (default: under spark.checkpoint.dir)")
+    parser.add_argument("--csv", action="store_true", help="read raw_stores.csv ... instead; needs --warehouse")
     parser.add_argument("--catalog-prefix", default="", help="prefix of the bronze, silver and gold databases")
     parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     args = parser.parse_args(argv)
+    if args.csv and not args.warehouse:
+        parser.error("--csv needs --warehouse")
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session(args.master) if args.master else build_session_from_submit()
     warehouse = Warehouse(spark, args.warehouse or warehouse_root(spark, args.raw_dir))
     try:
-        results = pipeline.run_star_schema(spark, args.raw_dir, warehouse)
+        results = pipeline.run_star_schema(spark, args.raw_dir, warehouse, csv=args.csv)
     except Exception as exc:
         logging.error("refresh stopped: %s", exc)
         return 1

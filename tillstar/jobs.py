@@ -8,13 +8,17 @@ they also run on exports that would stop the silver layer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.keys import ensure_checkpoint_dir
 from tillstar.plans import analytics, approx, data_quality, gold, incremental, itemsets, models, reports
-from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, layer_report
+from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, bronze_tables, land_bronze, layer_report
 from tillstar.plans.star import bronze_exports, star_for
-from tillstar.sources.warehouse import AppendOnlyTable, new_run_id
+from tillstar.sources.raw import EXPORT_COLUMNS, parse_csv_files
+from tillstar.sources.warehouse import AppendOnlyTable, Warehouse, new_run_id
 
 
 # --- layers -------------------------------------------------------------------
@@ -34,6 +38,25 @@ def bronze_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
     ).withColumnRenamed("row_count", "rows_loaded")
 
 
+def csv_export_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the five exports from tables of whole CSV files (``csv_stores`` ...) as bronze; every landed record.
+
+    The bronze tables of an earlier landing are replaced only when all files could be read.
+    """
+    warehouse = Warehouse(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/tillstar-csv-warehouse")
+    exports = {name: name.removeprefix("raw_") for name in EXPORT_COLUMNS}
+    land_bronze(warehouse, {
+        name: parse_csv_files(spark.read.parquet(f"{raw_dir}/csv_{export}.parquet"), name)
+        for name, export in exports.items()
+    })
+    landed = bronze_tables(warehouse)
+    parts = [
+        landed[name].select(F.lit(export).alias("export"), "load_seq", F.array(*EXPORT_COLUMNS[name]).alias("fields"))
+        for name, export in exports.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def silver_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows per rebuilt silver table."""
     star = star_for(spark, raw_dir)

@@ -61,9 +61,11 @@ def skew_split_join(
 
     The hot-key set and the lookup rows for it have at most ``max_keys``
     rows, so both are broadcast; every other row of ``df`` goes through a
-    shuffle join.  The result equals ``df.join(lookup, key, how)`` for
-    ``how`` in ``left`` and ``inner``.
+    shuffle join.  Rows with a NULL key match nothing and are not shuffled.
+    The result equals ``df.join(lookup, key, how)`` for ``how`` in ``left``
+    and ``inner``.
     """
+    keyless, df = df.where(F.col(key).isNull()), df.where(F.col(key).isNotNull())
     rows = df.count()
     hot = hot_keys(df, key, rows, MAX_HOT_KEYS if max_keys is None else max_keys)
     hot_b = F.broadcast(hot.withColumn("_hot", F.lit(True)))
@@ -71,7 +73,8 @@ def skew_split_join(
     hot_rows = marked.where(F.col("_hot")).drop("_hot")
     cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot")
     hot_lookup = F.broadcast(lookup.join(F.broadcast(hot), key, "left_semi"))
-    return hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(lookup, key, how))
+    joined = hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(lookup, key, how))
+    return joined.unionByName(keyless, allowMissingColumns=True) if how == "left" else joined
 
 
 def lookup_join(
@@ -81,18 +84,20 @@ def lookup_join(
     how: str = "left",
     rows: int | None = None,
     limit: int | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Equi-join ``df`` to a one-row-per-key ``lookup``; a left join never drops or repeats rows of ``df``.
 
     ``rows`` is the lookup's row count when known (a stored table's count);
-    ``limit`` defaults to ``BROADCAST_ROWS``.
+    ``limit`` defaults to ``BROADCAST_ROWS``.  Beyond it, hot keys are split
+    off unless ``skewed`` is false or ``df`` is a stream, which cannot be counted.
     """
     limit = BROADCAST_ROWS if limit is None else limit
     if rows is None:
         rows = row_count(lookup)
     if rows <= limit:
         return df.join(F.broadcast(lookup), on, how)
-    return skew_split_join(df, lookup, on, how)
+    return skew_split_join(df, lookup, on, how) if skewed and not df.isStreaming else df.join(lookup, on, how)
 
 
 def unmatched(df: DataFrame, lookup: DataFrame, on: str | list[str]) -> DataFrame:

@@ -468,13 +468,13 @@ GROUP BY c.cq, q.q - c.cq""",
 
 def new_vs_returning_revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Monthly active revenue split between customers buying for the first time and returning ones."""
-    rows = _customer_days(fact, dim_date)
-    first = rows.groupBy("customer_key").agg(F.min("month_start").alias("first_month"))
-    kinded = rows.join(first, "customer_key").withColumn(
-        "kind", F.when(F.col("month_start") == F.col("first_month"), "new").otherwise("returning")
-    )
+    rows = _customer_days(fact, dim_date).where(F.col("customer_key").isNotNull())
+    # One row per customer and month, summed before the shuffle, however much a key account buys.
+    monthly = rows.groupBy("customer_key", "month_start").agg(F.sum("line_total").alias("line_total"))
+    first_month = F.min("month_start").over(Window.partitionBy("customer_key"))
+    kinded = monthly.withColumn("kind", F.when(F.col("month_start") == first_month, "new").otherwise("returning"))
     return kinded.groupBy("month_start", "kind").agg(
-        F.count_distinct("customer_key").cast("bigint").alias("customers"), revenue_sum().alias("revenue")
+        F.count(F.lit(1)).cast("bigint").alias("customers"), revenue_sum().alias("revenue")
     )
 
 

@@ -118,10 +118,15 @@ def fact_lines(
     dim_prod: DataFrame,
     product_rows: int | None = None,
     order_rows: int | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every silver line with its order's keys and status, its product key and line total (no sales_key)."""
+    """Every silver line with its order's keys and status, its product key and line total (no sales_key).
+
+    An order has few lines, so the order link needs no search for hot keys.
+    ``carry`` names columns of ``items`` to pass through.
+    """
     prod = dim_prod.select("product_id", "product_key")
-    lines = lookup_join(items, keyed_orders, "order_id", "left", rows=order_rows)
+    lines = lookup_join(items, keyed_orders, "order_id", "left", rows=order_rows, skewed=False)
     lines = lookup_join(lines, prod, "product_id", "left", rows=product_rows)
     return lines.select(
         "order_id",
@@ -134,6 +139,7 @@ def fact_lines(
         "quantity",
         F.col("price").alias("unit_price"),
         numbers.line_total("quantity", "price").alias("line_total"),
+        *carry,
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import gold, quality, silver
-from tillstar.sources.raw import RAW_TABLES, export_schema, read_exports
+from tillstar.sources.raw import RAW_TABLES, export_schema, read_csv_exports, read_exports
 from tillstar.sources.warehouse import LayerRun, Warehouse
 
 log = logging.getLogger(__name__)
@@ -244,10 +244,11 @@ def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def run_star_schema(
-    spark: SparkSession, raw_dir: str, warehouse: Warehouse, as_of: dt.date | None = None
+    spark: SparkSession, raw_dir: str, warehouse: Warehouse, as_of: dt.date | None = None, csv: bool = False
 ) -> list[LayerResult]:
-    """Raw exports to bronze, silver and gold in one run; stops at the first failing layer."""
-    results = [run_bronze(spark, raw_dir, warehouse)]
+    """Raw exports (Parquet, or CSV) to bronze, silver and gold in one run; stops at the first failing layer."""
+    warehouse.create_layers()
+    results = [land_bronze(warehouse, (read_csv_exports if csv else read_exports)(spark, raw_dir))]
     results.append(refresh_silver(warehouse, bronze_tables(warehouse)))
     results.append(refresh_gold(warehouse, as_of))
     publish_revenue_view(warehouse)

@@ -6,8 +6,14 @@ its export and decides which copy of a duplicated row is "first" or "last".
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,3 +91,46 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str], multilin
     )
     numbered = global_positions(located, ["_file", "_block", "_row"], "load_seq")
     return numbered.select(*columns, "load_seq")
+
+
+def read_csv_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """All five exports from ``raw_stores.csv`` ... ``raw_order_items.csv`` (files or folders of files)."""
+    return {
+        name: read_csv_export(spark, os.path.join(raw_dir, f"{name}.csv"), columns, multiline=True)
+        for name, columns in EXPORT_COLUMNS.items()
+    }
+
+
+def csv_records(content: str, width: int) -> Iterator[list[str | None]]:
+    """Records of a CSV file's text after its header line; unquoted empty values are None, quoted ones ''."""
+    csv.field_size_limit(sys.maxsize)
+    lines = io.StringIO(content.partition("\n")[2], newline="")
+    for place, record in enumerate(csv.reader(lines, quoting=csv.QUOTE_NOTNULL, strict=True), 1):
+        if len(record) != width:
+            raise ValueError(f"record {place} has {len(record)} values, not {width}")
+        yield record
+
+
+def parse_csv_files(files: DataFrame, name: str) -> DataFrame:
+    """An export given as a table of whole files (``file_id``, ``content``), with ``load_seq`` in file order.
+
+    A record with too few or too many values stops the job; a NULL file has no records.
+    """
+    from tillstar.operators.keys import global_positions
+
+    columns = EXPORT_COLUMNS[name]
+    schema = pa.schema([("file_id", pa.int64()), ("place", pa.int64()), *((c, pa.string()) for c in columns)])
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(batch.column("file_id"), batch.column("content"), strict=True):
+                numbered = enumerate(csv_records(content.as_py() or "", len(columns)))
+                for some in batched(numbered, 10_000):
+                    rows = [(file_id.as_py(), place, *record) for place, record in some]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, f.type) for values, f in zip(zip(*rows), schema, strict=True)], schema=schema
+                    )
+
+    fields = ", ".join(f"{c} string" for c in columns)
+    records = files.select("file_id", "content").mapInArrow(parse, f"file_id bigint, place bigint, {fields}")
+    return global_positions(records, ["file_id", "place"], "load_seq").select(*columns, "load_seq")
