@@ -60,8 +60,8 @@ class BytePairs:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.ranks[at], _NO_RANK)
 
-    def merge_short(self, words: np.ndarray) -> list[list[int]]:
-        """Token ids of many words of one length (word x byte).
+    def merge_short(self, words: np.ndarray) -> list[bytes]:
+        """Token ids, as the bytes of 32-bit integers, of many words of one length (word x byte).
 
         Each word holds its parts and the ranks of neighbouring parts in one
         row.  Again and again the lowest rank of a row is found, its boundary
@@ -69,14 +69,15 @@ class BytePairs:
         """
         parts = self.bytes[words]
         ranks = self.rank(parts[:, :-1], parts[:, 1:])
-        done: list[list[int]] = [[]] * len(words)
+        done = [b""] * len(words)
         alive = np.arange(len(words))
         while len(alive):
             lowest = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(alive), int)
             best = ranks[np.arange(len(alive)), lowest] if ranks.shape[1] else np.full(len(alive), _NO_RANK)
             over = best == _NO_RANK
-            for i, row in zip(alive[over].tolist(), parts[over].tolist(), strict=True):
-                done[i] = row
+            ids, width = parts[over].tobytes(), parts.itemsize * parts.shape[1]
+            for place, i in enumerate(alive[over].tolist()):
+                done[i] = ids[place * width : (place + 1) * width]
             alive, parts, ranks, lowest, best = alive[~over], parts[~over], ranks[~over], lowest[~over], best[~over]
             if not len(alive):
                 break
@@ -91,7 +92,7 @@ class BytePairs:
                 ranks[row[ok], at] = self.rank(parts[row[ok], at], parts[row[ok], at + 1])
         return done
 
-    def merge_long(self, word: bytes) -> list[int]:
+    def merge_long(self, word: bytes) -> bytes:
         """Token ids of one long word: the same merges in the same order, from a heap of ranks."""
         parts = self.bytes[np.frombuffer(word, dtype=np.uint8)]
         heap = [(r, i, i + 1) for i, r in enumerate(self.rank(parts[:-1], parts[1:]).tolist()) if r != _NO_RANK]
@@ -110,7 +111,7 @@ class BytePairs:
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b >= 0 and (near := table.get((ids[a], ids[b]))) is not None:
                     heapq.heappush(heap, (near, a, b))
-        return [i for i in ids if i >= 0]
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
     def lookup(self) -> dict[tuple[int, int], int]:
         """The merges as a dictionary, made when the first long word comes."""
@@ -121,12 +122,15 @@ class BytePairs:
 
 
 class Encoder:
-    """Encodes texts within a task and remembers the words that it has met."""
+    """Encodes texts within a task and remembers the words that it has met.
+
+    Ids are kept as the bytes of 32-bit integers, so a text's ids are its words' joined.
+    """
 
     def __init__(self, pairs: BytePairs):
         self.pairs = pairs
         self.word = regex.compile(WORD_PATTERN)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         names = sorted(pairs.special, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, names))})") if names else None
 
@@ -138,14 +142,14 @@ class Encoder:
             out += [piece] if piece in self.pairs.special else self.word.findall(piece)
         return out
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         if not self.known:
-            self.known = {name: [i] for name, i in self.pairs.special.items()}
+            self.known = {name: np.int32(i).tobytes() for name, i in self.pairs.special.items()}
         self.learn(set(chain.from_iterable(split)) - self.known.keys())
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def learn(self, words: Iterable[str]) -> None:
         by_length: dict[int, list[tuple[str, bytes]]] = {}
@@ -159,9 +163,10 @@ class Encoder:
             self.known |= zip((word for word, _ in group), self.pairs.merge_short(table), strict=True)
 
 
-def _lists(rows: list[list[int]]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1]))
+def _lists(rows: list[bytes]) -> pa.ListArray:
+    ids = np.frombuffer(b"".join(rows), np.int32)
+    offsets = np.concatenate([[0], np.cumsum([len(r) // ids.itemsize for r in rows])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, ids)
 
 
 def encode_texts(docs: DataFrame, pairs: BytePairs) -> DataFrame:
