@@ -29,6 +29,7 @@ SHINGLE = 5  # words
 PERCENT = 75  # least intersection as a share of the union
 SCAN_COST = 4  # cost of scanning one list, in keys of a subset join
 MAX_FREQUENT = 1 << 17  # shingles whose frequency is kept for the order, by the threshold below
+OUTLINE_BITS = 1024  # parity bits that stand for a set when pairs are first compared
 COMPARE_ALL = 8  # open pairs for each list entry from which on all of them are compared at once
 
 
@@ -60,14 +61,30 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles + np.uint64(len(shingles))).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Bits, as 64-bit integers, that tell whether an odd number of a set's shingles fall on each.
+
+    Every bit in which two outlines differ stands for at least one shingle
+    that only one of the sets has.
+    """
+    places = (mix(shingles) % np.uint64(OUTLINE_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=OUTLINE_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def set_summaries(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, n, node): size and digest of every document's set; equal sets have one node."""
+    """(row, doc_id, n, node, outline): size, digest and outline of every document's set; equal sets have one node."""
 
     def summarise(part: TextSlice, rows: pa.RecordBatch) -> dict[str, object]:
         sets = shingle_sets(part)
-        return {"row": rows.column("row"), "doc_id": rows.column("doc_id"), "n": [len(s) for s in sets], "node": [_digest(s) for s in sets]}
+        return {
+            "row": rows.column("row"),
+            "doc_id": rows.column("doc_id"),
+            "n": [len(s) for s in sets],
+            "node": [_digest(s) for s in sets],
+            "outline": [outline(s) for s in sets],
+        }
 
-    return map_texts(docs, summarise, "row bigint, doc_id bigint, n bigint, node bigint")
+    return map_texts(docs, summarise, "row bigint, doc_id bigint, n bigint, node bigint, outline array<bigint>")
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +143,18 @@ def shared_lists(docs: DataFrame, hashes: np.ndarray, counts: np.ndarray) -> Dat
     return listed.withColumn("low", F.min("node").over(inside)).withColumn("high", F.max("node").over(inside)).where("low != high").select("key", "node", "n").distinct()
 
 
+def _may_be_similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Drop the pairs (a, b) whose outlines differ in more bits than similar sets of their sizes can."""
+    of = lambda side: texts.select(F.col("node").alias(side), F.struct("size", "outline").alias(f"of_{side}"))
+    differing = F.aggregate(
+        F.zip_with("of_a.outline", "of_b.outline", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
+    )
+    possible = (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("of_a.size") + F.col("of_b.size"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(possible).select("a", "b")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough, by exact comparison."""
+    """The pairs (a, b) of nodes whose sets are similar enough: by outline first, then by exact comparison."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +167,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 keep = pa.array(100 * both >= PERCENT * union)
                 yield pa.RecordBatch.from_arrays([some.column("a").filter(keep), some.column("b").filter(keep)], schema=schema)
 
-    joined = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+    joined = _may_be_similar(pairs, texts).join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
     )
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
@@ -200,8 +227,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     summaries = saved(set_summaries(docs))
     lists = saved(shared_lists(docs, *frequent_shingles(docs)))
-    wanted = summaries.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    texts = saved(docs.join(wanted, "row").select("node", "text").dropDuplicates(["node"]))
+    wanted = summaries.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min_by(F.struct("row", F.col("n").alias("size"), "outline"), "row").alias("x")
+    )
+    texts = saved(docs.join(wanted.select("node", "x.*"), "row").select("node", "size", "outline", "text").dropDuplicates(["node"]))
     links = _links(lists, texts)
 
     alone = F.col("n") == 0
