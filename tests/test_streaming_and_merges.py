@@ -11,7 +11,7 @@ from tillstar.plans.star import build_star
 from tillstar.sources.raw import export_schema
 from tillstar.sources.warehouse import AppendOnlyTable
 from tillstar.streaming import jobs as streaming
-from tillstar.streaming.stateful import first_copies
+from tillstar.streaming.stateful import first_copy_lander
 
 
 @pytest.fixture(scope="module")
@@ -48,22 +48,27 @@ def test_landing_keeps_first_copies_across_batches_and_restarts(spark, small, tm
     assert streaming.landed_lines(spark, sink).count() == expected.count()
 
 
-def test_first_copies_picks_smallest_load_seq_within_a_batch(spark, tmp_path):
-    rows = [("7", "a", 3), ("7", "b", 1), ("8", "c", 2), (None, "d", 4)]
-    folder = str(tmp_path / "in")
-    spark.createDataFrame(rows, "k string, v string, load_seq bigint").write.parquet(folder)
-    stream = spark.readStream.schema("k string, v string, load_seq bigint").parquet(folder)
-    q = (
-        first_copies(stream, "k")
-        .writeStream.format("memory")
-        .queryName("firsts")
-        .outputMode("append")
-        .option("checkpointLocation", str(tmp_path / "ckpt"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    assert sorted(tuple(r) for r in spark.table("firsts").collect()) == [("7", "b", 1), ("8", "c", 2)]
+def test_first_copies_land_once_for_repeated_and_later_batches(spark, tmp_path):
+    schema, sink = "k string, v string, load_seq bigint", str(tmp_path / "out")
+    land = first_copy_lander("k", sink, lambda kept: kept.select("k", "v"))
+    first = spark.createDataFrame([("7", "a", 3), ("7", "b", 1), ("8", "c", 2), (None, "d", 4)], schema)
+    later = spark.createDataFrame([("8", "e", 5), ("9", "f", 6)], schema)
+    for number, batch in ((0, first), (0, first), (1, later), (1, later)):
+        land(batch, number)
+    assert rows_of(spark.read.parquet(sink).select("k", "v")) == [("7", "b"), ("8", "c"), ("9", "f")]
+
+
+def test_batch_stopped_before_it_was_published_lands_when_run_again(spark, tmp_path):
+    sink = str(tmp_path / "out")
+    batch = spark.createDataFrame([("7", "a", 1)], "k string, v string, load_seq bigint")
+
+    def fail(kept):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        first_copy_lander("k", sink, fail)(batch, 0)
+    first_copy_lander("k", sink, lambda kept: kept)(batch, 0)
+    assert rows_of(spark.read.parquet(sink).select("k", "v")) == [("7", "a")]
 
 
 def test_streaming_revenue_and_alerts(spark, small, tmp_path):
@@ -83,7 +88,7 @@ def test_streaming_revenue_and_alerts(spark, small, tmp_path):
     drop_files(spark, orders_src, "raw_orders", exports["raw_orders"], 1, 4)
     drop_files(spark, orders_src, "raw_orders", exports["raw_orders"], 5, 8)
     streaming.unmatched_customer_alerts(spark, orders_src, star.silver("customers"), alerts, str(tmp_path / "c3")).awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(alerts).collect()] == [("1004", "Unknown Person")]
+    assert [tuple(r) for r in spark.read.parquet(alerts).select("order_nr", "customer_name").collect()] == [("1004", "Unknown Person")]
 
 
 def test_order_merge_equals_full_build_for_any_cut_and_retries_are_harmless(spark, small, tmp_path):

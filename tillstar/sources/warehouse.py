@@ -55,6 +55,10 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._fs.rename(self._Path(path), self._Path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def write_text(self, path: str, content: str) -> None:
         """Create a new small file; fails if it already exists."""
         out = self._fs.create(self._Path(path), False)
@@ -175,3 +179,17 @@ class AppendOnlyTable:
         df.write.mode("errorifexists").parquet(path)
         self._fs.write_text(f"{self.root}/_parts/{marker}", path)
         return True
+
+
+def publish_folder(df: DataFrame, root: str, name: str) -> bool:
+    """Write ``df`` aside and rename it to ``root/name``, so readers of ``root`` see all of it or nothing.
+
+    False, with nothing written, when ``root/name`` is there already.
+    """
+    fs = _FileSystem(df.sparkSession, root)
+    if fs.exists(f"{root}/{name}"):
+        return False
+    staged = f"{root}/_staged/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    fs.rename(staged, f"{root}/{name}")
+    return True

@@ -3,7 +3,7 @@
 Sources are folders that receive export files (Parquet with the raw
 export's schema) in export order.  Every query keeps its progress and state
 in a checkpoint folder, so a restart neither loses nor repeats rows; the
-sinks are Parquet folders (exactly-once file sink) or committed snapshots.
+sinks are Parquet folders to which each batch is added once, or committed snapshots.
 Each start processes what has arrived and stops (``availableNow``), which
 suits scheduled runs; a long-running trigger works the same way.
 """
@@ -20,7 +20,7 @@ from tillstar.plans import silver
 from tillstar.plans.reports import REVENUE
 from tillstar.sources.raw import export_schema
 from tillstar.sources.warehouse import AppendOnlyTable
-from tillstar.streaming.stateful import first_copies
+from tillstar.streaming.stateful import first_copy_lander
 
 
 def export_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -49,13 +49,16 @@ def land_order_items(
 ) -> StreamingQuery:
     """Append the first copy of every order line, typed and linked like silver, to ``sink_dir``."""
     raw = export_stream(spark, source_dir, "raw_order_items")
-    kept = first_copies(raw.where(~text.is_blank("item")), "item")
-    lines = silver.clean_items(kept, products).select(*silver.ITEM_COLUMNS, "load_seq")
-    return _run(lines.writeStream.format("parquet").outputMode("append").option("path", sink_dir), checkpoint_dir)
+
+    def finish(kept: DataFrame) -> DataFrame:
+        return silver.clean_items(kept, products).select(*silver.ITEM_COLUMNS, "load_seq")
+
+    lander = first_copy_lander("item", sink_dir, finish)
+    return _run(raw.where(~text.is_blank("item")).writeStream.foreachBatch(lander), checkpoint_dir)
 
 
 def landed_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The order lines landed so far (read through the file sink's commit log)."""
+    """The order lines landed so far."""
     return spark.read.parquet(sink_dir).select(*silver.ITEM_COLUMNS)
 
 
@@ -110,12 +113,14 @@ def unmatched_customer_alerts(
 ) -> StreamingQuery:
     """Append one alert per newly arriving first copy of an order whose customer name matches nobody."""
     raw = export_stream(spark, source_dir, "raw_orders")
-    kept = first_copies(raw.where(~text.is_blank("order_nr")), "order_nr")
-    lookup = silver.customer_lookup(customers)
-    keyed = kept.withColumn("_name_key", text.name_match_key("customer_name"))
-    alerts = (
-        keyed.join(sized_broadcast(lookup), "_name_key", "left")
-        .where(F.col("customer_id").isNull())
-        .select("order_nr", "customer_name")
-    )
-    return _run(alerts.writeStream.format("parquet").outputMode("append").option("path", sink_dir), checkpoint_dir)
+
+    def finish(kept: DataFrame) -> DataFrame:
+        keyed = kept.withColumn("_name_key", text.name_match_key("customer_name"))
+        return (
+            keyed.join(sized_broadcast(silver.customer_lookup(customers)), "_name_key", "left")
+            .where(F.col("customer_id").isNull())
+            .select("order_nr", "customer_name")
+        )
+
+    lander = first_copy_lander("order_nr", sink_dir, finish)
+    return _run(raw.where(~text.is_blank("order_nr")).writeStream.foreachBatch(lander), checkpoint_dir)

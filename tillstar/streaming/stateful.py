@@ -1,47 +1,39 @@
-"""Keeping the first exported copy of each key across micro-batches.
+"""Landing the first exported copy of each key across micro-batches.
 
 Structured Streaming's ``dropDuplicates`` keeps whichever copy a batch
 happens to see first; the exports need the copy with the smallest
-``load_seq``.  Per key the state holds one flag ("already emitted"); within
-a micro-batch the key's rows arrive together, so the smallest ``load_seq``
-among them is emitted once and every later copy, in this or any later batch
-or after a restart from the checkpoint, is dropped.
+``load_seq``.  So each batch is reduced to its first copies by a window,
+keys that an earlier batch landed are taken out by an anti-join, and what is
+left is stored before it is used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-SEEN_STATE = "seen boolean"
-
-
-def _first_copy_emitter(order: str):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            candidate = pdf.loc[[pdf[order].idxmin()]]
-            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
-                best = candidate
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return emit
-
-
-def first_copies(stream: DataFrame, key: str, order: str = "load_seq") -> DataFrame:
-    """The first copy (smallest ``order``) of every ``key`` ever seen by the stream; NULL keys are dropped."""
-    keyed = stream.where(stream[key].isNotNull())
-    return keyed.groupBy(key).applyInPandasWithState(
-        _first_copy_emitter(order), keyed.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+
+from tillstar.operators.dedup import keep_first
+from tillstar.sources.warehouse import AppendOnlyTable, publish_folder
+
+
+def first_copy_lander(
+    key: str, sink_dir: str, finish: Callable[[DataFrame], DataFrame], order: str = "load_seq"
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds ``finish`` of each batch's new first copies to ``sink_dir``.
+
+    Rows with a NULL ``key`` are dropped.  A batch becomes one partition
+    folder, ``batch=<number>``, which appears whole or not at all; a batch
+    that is run again after a failure uses the copies stored by its first run
+    and lands once.  The stored copies lie in ``sink_dir`` in a folder whose
+    name readers skip.
+    """
+
+    def land(batch: DataFrame, number: int) -> None:
+        copies = AppendOnlyTable(batch.sparkSession, f"{sink_dir}/_first_copies")
+        known = copies.read(batch.schema).select(key)
+        copies.append(keep_first(batch.where(batch[key].isNotNull()), key, order).join(known, key, "left_anti"), number)
+        new = batch.sparkSession.read.schema(batch.schema).parquet(copies.part_paths()[-1])
+        publish_folder(finish(new), sink_dir, f"batch={number}")
+
+    return land
