@@ -29,7 +29,7 @@ SHINGLE = 5  # words
 PERCENT = 75  # least intersection as a share of the union
 SCAN_COST = 4  # cost of scanning one list, in keys of a subset join
 MAX_FREQUENT = 1 << 17  # shingles whose frequency is kept for the order, by the threshold below
-OUTLINE_BITS = 1024  # parity bits that stand for a set when pairs are first compared
+OUTLINE_BITS = 1024  # fewest parity bits that stand for a set when pairs are first compared
 COMPARE_ALL = 8  # open pairs for each list entry from which on all of them are compared at once
 
 
@@ -65,10 +65,15 @@ def outline(shingles: np.ndarray) -> np.ndarray:
     """Bits, as 64-bit integers, that tell whether an odd number of a set's shingles fall on each.
 
     Every bit in which two outlines differ stands for at least one shingle
-    that only one of the sets has.
+    that only one of the sets has.  Larger sets have more bits, doubled until
+    there is one for each shingle; the halves of an outline, combined by XOR,
+    are the outline with half as many bits.
     """
-    places = (mix(shingles) % np.uint64(OUTLINE_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=OUTLINE_BITS).astype(np.uint8) & 1).view(np.int64)
+    bits = OUTLINE_BITS
+    while bits < len(shingles):
+        bits *= 2
+    places = (mix(shingles) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
 def set_summaries(docs: DataFrame) -> DataFrame:
@@ -144,11 +149,18 @@ def shared_lists(docs: DataFrame, hashes: np.ndarray, counts: np.ndarray) -> Dat
 
 
 def _may_be_similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Drop the pairs (a, b) whose outlines differ in more bits than similar sets of their sizes can."""
+    """Drop the pairs (a, b) whose outlines differ in more bits than similar sets of their sizes can.
+
+    The sizes of a pair allow the similarity, so one outline is at most twice as long as the other.
+    """
     of = lambda side: texts.select(F.col("node").alias(side), F.struct("size", "outline").alias(f"of_{side}"))
-    differing = F.aggregate(
-        F.zip_with("of_a.outline", "of_b.outline", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
+    xor = lambda x, y: x.bitwiseXOR(y)
+    length = F.least(F.size("of_a.outline"), F.size("of_b.outline"))
+    first, second = (
+        F.when(F.size(o) == length, F.col(o)).otherwise(F.zip_with(F.slice(o, F.lit(1), length), F.slice(o, length + 1, length), xor))
+        for o in ("of_a.outline", "of_b.outline")
     )
+    differing = F.aggregate(F.zip_with(first, second, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
     possible = (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("of_a.size") + F.col("of_b.size"))
     return pairs.join(of("a"), "a").join(of("b"), "b").where(possible).select("a", "b")
 
