@@ -12,9 +12,14 @@ from tillstar.llm.jobs import TOKENIZER_FILE
 from tillstar.llm.storage import saved
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart that share an id or have none; only repeated rows have the same."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, learnt from the folder's labels, scores under 0.5."""
-    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    docs = _with_row_key(docs)
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
     scored = toxicity.score_toxicity(docs.select(F.col("_row").alias("doc_id"), "text"), model)
     toxic = scored.where("score >= 0.5").select(F.col("doc_id").alias("_row"))
@@ -22,15 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of similar ones."""
-    groups = jaccard.similar_documents(docs)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that with the smallest id, of each group of similar documents; a NULL id comes last."""
+    docs = _with_row_key(docs)
+    groups = jaccard.similar_documents(docs.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(docs.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return docs.dropDuplicates(["_row"]).join(first.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated passages out of the texts; texts without one stay as they are, emptied ones go."""
-    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    docs = _with_row_key(docs)
     cut = substrings.remove_repeats(docs.select(F.col("_row").alias("doc_id"), "text")).where("n_removed > 0")
     changed = cut.select(F.col("doc_id").alias("_row"), F.col("kept").alias("_kept"))
     text = F.coalesce("_kept", "text")
@@ -41,8 +49,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    docs = _with_row_key(docs)
+    texts = docs.select(F.col("_row").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
