@@ -83,6 +83,20 @@ def test_archive_gives_every_record_back(spark, tmp_path):
     assert bytes(got[1].record).endswith(b"\r\n\r\nsame\r\n\r\n")
 
 
+@pytest.mark.parametrize("old, new", [("sha1:", "sha1:A"), ("Content-Length: ", "Content-Length: 1")])
+def test_archive_stops_at_a_header_that_does_not_fit_its_payload(spark, tmp_path, old, new):
+    # The headers are damaged on purpose.
+    path = str(tmp_path / "a")
+    archive.write_archive(spark.createDataFrame([(1, "u", "text"), (2, "u", "text")], "page_id bigint, url string, html string"), path)
+    read = lambda folder: archive.whole_records(archive.read_archive(spark, folder)).select("page_id", "payload_digest")
+    assert read(path).count() == 2 and len(read(path).collect()) == 2
+    damaged = str(tmp_path / "b")
+    spark.read.parquet(f"{path}/payloads").write.parquet(f"{damaged}/payloads")
+    spark.read.parquet(f"{path}/records").withColumn("header", F.replace("header", F.lit(old), F.lit(new))).write.parquet(f"{damaged}/records")
+    with pytest.raises(Exception, match="header"):
+        read(damaged).collect()
+
+
 def test_scores_are_finite_and_learn(corpus):
     rows, docs = corpus
     got = scoring.score_texts(docs, F.col("doc_id") != 2).collect()

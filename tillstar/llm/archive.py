@@ -71,7 +71,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records under ``path``, with fields read back from their headers.
 
     Every payload is checked against the digest that it is stored under; a
-    damaged one stops the job.  ``record`` holds the whole record: header,
+    damaged one stops the job, as does a header that names another SHA-1 than
+    the payload's, which is ``payload_digest``.  ``record`` holds the whole record: header,
     body (none for a revisit) and the closing blank lines.
     """
     stored = spark.read.parquet(os.path.join(path, "payloads"))
@@ -81,9 +82,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "payload",
         F.when(F.sha2("payload", 256) == F.col("digest"), F.octet_length("payload"))
         .otherwise(damaged.cast("int")).cast("bigint").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("sha1"),
     )
     field = lambda name, pattern: F.regexp_extract("header", f"\n{name}: {pattern}\r\n", 1)
     kind = field("WARC-Type", "(\\w+)")
+    wrong = F.raise_error(F.concat(F.lit("header does not match the payload stored under "), "digest"))
     body = F.when(kind == "response", F.col("payload")).otherwise(F.lit(b""))
     return spark.read.parquet(os.path.join(path, "records")).join(payloads, "digest").select(
         "page_id",
@@ -91,8 +94,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "payload",
         F.concat(F.col("header").cast("binary"), body, F.lit(b"\r\n\r\n")).alias("record"),
         "payload_bytes",
-        field("WARC-Payload-Digest", "sha1:(\\w+)").alias("payload_digest"),
+        F.when(field("WARC-Payload-Digest", "sha1:(\\w+)") == F.col("sha1"), F.col("sha1"))
+        .otherwise(wrong.cast("string")).alias("payload_digest"),
         kind.alias("record_type"),
         F.expr("try_cast(nullif(regexp_extract(header, '\nWARC-Refers-To: <urn:page:([^>]*)>', 1), '') AS BIGINT)")
         .alias("refers_to"),
     )
+
+
+def whole_records(records: DataFrame) -> DataFrame:
+    """The rows of ``read_archive``; one whose rebuilt record is not as long as its header says stops the job."""
+    body = F.regexp_extract("header", "\nContent-Length: (\\d+)\r\n", 1).cast("bigint")
+    whole = F.octet_length("record") == F.octet_length("header") + body + len(_CRLF * 2)
+    cut = F.raise_error(F.concat(F.lit("record is not as long as its header says: "), "header"))
+    return records.where(F.when(whole, F.lit(True)).otherwise(cut.cast("boolean")))

@@ -36,10 +36,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive every page in a new folder beside the checkpoints, then read the records back."""
+    """Archive every page in a new folder beside the checkpoints, then rebuild and check every record."""
     path = f"{ensure_checkpoint_dir(spark)}/page-archive-{uuid.uuid4().hex}"
     archive.write_archive(_table(spark, tables, "pages"), path)
-    return archive.read_archive(spark, path).select(
+    return archive.whole_records(archive.read_archive(spark, path)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
