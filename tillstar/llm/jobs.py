@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, bpe, decontamination, jaccard, language, quality, scoring, sharding, substrings, toxicity
+from tillstar.llm import archive, bpe, decontamination, jaccard, language, quality, resampling, scoring, sharding, substrings, toxicity, vectors
 from tillstar.llm.words import in_fold
 from tillstar.operators.keys import ensure_checkpoint_dir
 
@@ -97,3 +97,13 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every document that holds a passage of the benchmark, with the item and the place."""
     return decontamination.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw a tenth of the longer documents, preferring words that the benchmark uses more than the corpus."""
+    return resampling.resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), percent=10)
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more and mark one of each group to keep."""
+    return vectors.similar_vectors(_table(spark, tables, "embeddings"), 0.95)
