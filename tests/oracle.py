@@ -12,8 +12,12 @@ import duckdb
 from tillstar.sources.raw import RAW_TABLES
 
 
-def duckdb_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(raw_dir: str, sql: str, star=None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the raw exports and, where ``star`` is given, its stored fact and calendar."""
     con = duckdb.connect()
+    for table in ("fact_sales", "dim_date") if star else ():
+        path = star.warehouse.path("gold", table, star.runs["gold"]).removeprefix("file:")
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     for name in RAW_TABLES:
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(raw_dir, name + '.parquet')}')")
     rel = con.sql(sql)
@@ -46,9 +50,9 @@ def normalised(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same(spark_df, raw_dir: str, sql: str, check_order: bool = False) -> None:
+def assert_same(spark_df, raw_dir: str, sql: str, check_order: bool = False, star=None) -> None:
     """Same columns and the same multiset of rows (floats to 6 places)."""
-    cols, expected = duckdb_rows(raw_dir, sql)
+    cols, expected = duckdb_rows(raw_dir, sql, star)
     got = spark_df.collect()
     assert spark_df.columns == cols, (spark_df.columns, cols)
     g = [tuple(_norm(v) for v in r) for r in got]

@@ -116,8 +116,9 @@ def test_layer_rules_that_stop_the_build(spark, tmp_path, table, row, message):
 
 def test_catalog_tables_and_view(spark, small):
     _, star = small
-    pipeline.register_catalog(spark, star.warehouse, prefix="t_")
-    got = spark.sql("SELECT month_start, revenue FROM t_gold.revenue_over_time ORDER BY month_start").collect()
+    for layer in ("bronze", "silver", "gold"):
+        pipeline.publish_layer(star.warehouse, layer, "t_")
+    got = spark.sql("SELECT month_start, revenue FROM t_gold.v_revenue_over_time ORDER BY month_start").collect()
     assert [r.revenue for r in got] == [Decimal("28.46"), Decimal("17.49")]
     assert spark.table("t_silver.orders").count() == 6
 
@@ -137,15 +138,17 @@ def test_build_without_broadcasts_gives_the_same_star(spark, small, tmp_path, mo
 def test_view_follows_a_replaced_gold_layer(spark, tmp_path):
     root = str(tmp_path / "wh")
     first = build_star(spark, write_exports(spark, str(tmp_path / "a"), small_exports()), root)
-    pipeline.register_catalog(spark, first.warehouse, prefix="v_")
-    before = spark.sql("SELECT sum(revenue) AS r FROM v_gold.revenue_over_time").first().r
+    for layer in ("bronze", "silver", "gold"):
+        pipeline.publish_layer(first.warehouse, layer, "v_")
+    before = spark.sql("SELECT sum(revenue) AS r FROM v_gold.v_revenue_over_time").first().r
     rows = small_exports()
     # one more completed order with one line of 10.00, made up for the test
     rows["raw_orders"].append(("1010", "Ada Lind", "1", "2024-04-02", "completed", 20))
     rows["raw_order_items"].append(("5020", "1010", "Paper A4", "1", "10.00", 30))
     second = build_star(spark, write_exports(spark, str(tmp_path / "b"), rows), root)
-    pipeline.register_catalog(spark, second.warehouse, prefix="v_")
-    after = spark.sql("SELECT sum(revenue) AS r FROM v_gold.revenue_over_time").first().r
+    for layer in ("bronze", "silver", "gold"):
+        pipeline.publish_layer(second.warehouse, layer, "v_")
+    after = spark.sql("SELECT sum(revenue) AS r FROM v_gold.v_revenue_over_time").first().r
     assert after - before == Decimal("10.00")
 
 

@@ -125,7 +125,7 @@ def test_pairs_by_region_count_orders_once(spark):
 
 def test_refresh_publishes_the_revenue_view(spark, sf001):
     rows = jobs.revenue_over_time(spark, sf001).collect()
-    assert sorted(spark.table("gold.revenue_over_time").collect()) == sorted(rows)
+    assert sorted(spark.table("gold.v_revenue_over_time").collect()) == sorted(rows)
 
 
 def test_numbers_with_letters_are_not_numbers(spark):

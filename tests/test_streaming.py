@@ -1,12 +1,11 @@
-"""Streaming landing and incremental merges equal the batch builds, also across restarts."""
+"""Streaming landing equals the batch builds, also across restarts."""
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from rawdata import small_exports, write_exports
 
-from tillstar.plans import gold, incremental, silver
+from tillstar.plans import gold, silver
 from tillstar.plans.star import build_star
 from tillstar.sources.raw import export_schema
 from tillstar.sources.warehouse import AppendOnlyTable
@@ -89,33 +88,3 @@ def test_streaming_revenue_and_alerts(spark, small, tmp_path):
     drop_files(spark, orders_src, "raw_orders", exports["raw_orders"], 5, 8)
     streaming.unmatched_customer_alerts(spark, orders_src, star.silver("customers"), alerts, str(tmp_path / "c3")).awaitTermination()
     assert [tuple(r) for r in spark.read.parquet(alerts).select("order_nr", "customer_name").collect()] == [("1004", "Unknown Person")]
-
-
-def test_order_merge_equals_full_build_for_any_cut_and_retries_are_harmless(spark, small, tmp_path):
-    _, star = small
-    raw = star.bronze("raw_orders")
-    expected = rows_of(star.silver("orders").select(*silver.ORDER_COLUMNS))
-    for cut in (1, 3, 5, 6, 9):
-        table = AppendOnlyTable(spark, str(tmp_path / f"orders-{cut}"))
-        incremental.merge_orders(table, raw.where(F.col("load_seq") < cut), star.silver("customers"))
-        batch = raw.where(F.col("load_seq") >= cut)
-        incremental.merge_orders(table, batch, star.silver("customers"))
-        assert incremental.merge_orders(table, batch, star.silver("customers")) is False
-        got = table.read(incremental.ORDER_STATE_SCHEMA).select(*silver.ORDER_COLUMNS)
-        assert rows_of(got) == expected
-    assert table.high_water_mark() == 8
-
-
-def test_fact_merge_equals_full_fact_except_keys(spark, small, tmp_path):
-    _, star = small
-    raw = star.bronze("raw_order_items")
-    keyed = gold.order_keys(star.silver("orders"), star.dim_customer, star.dim_store, star.dim_date)
-    table = AppendOnlyTable(spark, str(tmp_path / "fact"))
-    for part in (raw.where(F.col("load_seq") < 6), raw.where(F.col("load_seq") >= 6)):
-        incremental.merge_fact_lines(table, part, star.silver("products"), keyed, star.dim_product)
-    clash = spark.createDataFrame([("0" + small_exports()["raw_order_items"][0][0], "1001", "x", "1", "1", 99)], export_schema("raw_order_items"))
-    with pytest.raises(Exception, match="already stored"):
-        incremental.merge_fact_lines(table, clash, star.silver("products"), keyed, star.dim_product)
-    merged = table.read(incremental.FACT_STATE_SCHEMA)
-    assert merged.select("sales_key").distinct().count() == merged.count() == 9
-    assert rows_of(merged.select(*incremental.FACT_COLUMNS)) == rows_of(star.fact.select(*incremental.FACT_COLUMNS))

@@ -33,11 +33,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else build_session_from_submit()
     warehouse = Warehouse(spark, args.warehouse or warehouse_root(spark, args.raw_dir))
     try:
-        results = pipeline.run_star_schema(spark, args.raw_dir, warehouse, csv=args.csv)
+        results = pipeline.run_star_schema(spark, args.raw_dir, warehouse, csv=args.csv, prefix=args.catalog_prefix)
     except Exception as exc:
         logging.error("refresh stopped: %s", exc)
         return 1
-    pipeline.register_catalog(spark, warehouse, args.catalog_prefix)
     for r in results:
         for table, rows in r.row_counts.items():
             print(f"{r.layer}\t{table}\t{rows}")

@@ -13,61 +13,63 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.keys import ensure_checkpoint_dir
-from tillstar.plans import analytics, approx, data_quality, gold, incremental, itemsets, models, reports
-from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, bronze_tables, land_bronze, layer_report
-from tillstar.plans.star import bronze_exports, star_for
-from tillstar.sources.raw import EXPORT_COLUMNS, parse_csv_files
-from tillstar.sources.warehouse import AppendOnlyTable, Warehouse, new_run_id
+from tillstar.operators.keys import dense_keys, ensure_checkpoint_dir
+from tillstar.plans import analytics, approx, data_quality, incremental, itemsets, models, recommendations, reconciliation, reports, suggestions
+from tillstar.plans.catalog import REVENUE_VIEW, publish_layer, published
+from tillstar.plans.pipeline import ORDER_COLUMNS_OUT, bronze_tables, build_layers, land_bronze, layer_report, refresh_silver
+from tillstar.plans.star import Star, bronze_exports, bronze_for, refresh, star_for, warehouse_root
+from tillstar.sources.raw import EXPORT_COLUMNS, parse_csv_files, read_exports
+from tillstar.sources.warehouse import Warehouse
 
 
 # --- layers -------------------------------------------------------------------
 
 
 def star_schema_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw exports to bronze, silver and gold; rows loaded and written per table."""
-    star = star_for(spark, raw_dir)
+    """Rebuild bronze, silver and gold from the raw exports and publish them; rows loaded and written per table."""
+    star = refresh(spark, raw_dir)
     return layer_report(star.warehouse, star.results)
 
 
 def bronze_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows landed per raw export in the bronze layer."""
-    star = star_for(spark, raw_dir)
-    return layer_report(star.warehouse, [r for r in star.results if r.layer == "bronze"]).select(
-        "table_name", "row_count"
-    ).withColumnRenamed("row_count", "rows_loaded")
+    """Land the five raw exports in the bronze layer; rows landed per export."""
+    warehouse, landed = bronze_for(spark, raw_dir)
+    return layer_report(warehouse, [landed]).select("table_name", F.col("row_count").alias("rows_loaded"))
+
+
+def csv_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The five exports read from tables of whole CSV files (``csv_stores`` ...), keyed by raw table name."""
+    return {
+        name: parse_csv_files(spark.read.parquet(f"{raw_dir}/csv_{name.removeprefix('raw_')}.parquet"), name) for name in EXPORT_COLUMNS
+    }
 
 
 def csv_export_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Land the five exports from tables of whole CSV files (``csv_stores`` ...) as bronze; every landed record.
+    """Land the five exports from tables of whole CSV files as bronze; every landed record.
 
     The bronze tables of an earlier landing are replaced only when all files could be read.
     """
     warehouse = Warehouse(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/tillstar-csv-warehouse")
-    exports = {name: name.removeprefix("raw_") for name in EXPORT_COLUMNS}
-    land_bronze(warehouse, {
-        name: parse_csv_files(spark.read.parquet(f"{raw_dir}/csv_{export}.parquet"), name)
-        for name, export in exports.items()
-    })
+    land_bronze(warehouse, csv_exports(spark, raw_dir))
     landed = bronze_tables(warehouse)
     parts = [
-        landed[name].select(F.lit(export).alias("export"), "load_seq", F.array(*EXPORT_COLUMNS[name]).alias("fields"))
-        for name, export in exports.items()
+        landed[name].select(F.lit(name.removeprefix("raw_")).alias("export"), "load_seq", F.array(*columns).alias("fields"))
+        for name, columns in EXPORT_COLUMNS.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def silver_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows per rebuilt silver table."""
-    star = star_for(spark, raw_dir)
+    """Rebuild the silver tables, and gold on top of them; rows per silver table."""
+    star = refresh(spark, raw_dir, first="silver")
     return layer_report(star.warehouse, [r for r in star.results if r.layer == "silver"]).select(
         "table_name", "row_count"
     )
 
 
 def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows per rebuilt gold table."""
-    star = star_for(spark, raw_dir)
+    """Rebuild and publish the gold tables and the monthly revenue view; rows per gold table."""
+    star = refresh(spark, raw_dir, first="gold")
     return layer_report(star.warehouse, [r for r in star.results if r.layer == "gold"]).select(
         "table_name", "row_count"
     )
@@ -120,11 +122,34 @@ def unmatched_order_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return star_for(spark, raw_dir).silver("unmatched_order_customers")
 
 
+def star_schema_refresh_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild all layers, then list what readers find by name in the catalog, with its rows."""
+    refresh(spark, raw_dir)
+    return published(spark)
+
+
+def revenue_over_time_view(spark: SparkSession, raw_dir: str, cut: int | None = None) -> DataFrame:
+    """Refresh twice, first without the order lines from ``cut`` on, and read the published revenue view by its name.
+
+    ``cut`` lies half way through the order lines by default.
+    """
+    raw = read_exports(spark, raw_dir)
+    if cut is None:
+        low, high = raw["raw_order_items"].agg(F.min("load_seq"), F.max("load_seq")).first()
+        cut = ((low or 0) + (high or 0) + 1) // 2
+    warehouse = Warehouse(spark, f"{warehouse_root(spark, raw_dir)}/refreshed-twice")
+    build_layers(warehouse, raw | {"raw_order_items": raw["raw_order_items"].where(F.col("load_seq") < cut)})
+    build_layers(warehouse, raw)
+    return spark.table(f"gold.{REVENUE_VIEW}")
+
+
 # --- core reports -------------------------------------------------------------
 
 
 def revenue_over_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active revenue per month, published as a view that reads the gold tables by name."""
     s = star_for(spark, raw_dir)
+    publish_layer(s.warehouse, "gold", run=s.runs["gold"])
     return reports.revenue_over_time(s.fact, s.dim_date)
 
 
@@ -345,43 +370,85 @@ def customer_name_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return data_quality.customer_name_collisions(s.silver("customers"), s.bronze("raw_orders"))
 
 
+def unmatched_customer_suggestions(spark: SparkSession, raw_dir: str, max_distance: int = 2) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return suggestions.unmatched_customer_suggestions(s.silver("orders"), s.silver("customers"), max_distance)
+
+
+def order_line_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = star_for(spark, raw_dir)
+    return reconciliation.order_line_reconciliation(s.bronze("raw_order_items"), s.silver("order_items"), s.fact, s.silver("orders"))
+
+
+def chain_revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue of the main chain and of the sister chain, whose CSV exports get a star of their own."""
+    warehouse = Warehouse(spark, f"{warehouse_root(spark, raw_dir)}/sister-chain")
+    build_layers(warehouse, csv_exports(spark, raw_dir), publish="sister_")
+    return reconciliation.chain_revenue_by_month({"main": star_for(spark, raw_dir), "sister": Star(warehouse)})
+
+
+def restated_revenue_by_month(spark: SparkSession, raw_dir: str, share: float = 0.1) -> DataFrame:
+    """Monthly revenue before and after a delivery: the last ``share`` of the orders and of the order lines."""
+    raw = read_exports(spark, raw_dir)
+    for name in ("raw_orders", "raw_order_items"):
+        rows = raw[name].count()
+        numbered = dense_keys(raw[name].select("load_seq"), "load_seq", "n", rows=rows)
+        last = numbered.where(F.col("n") == rows - int(rows * share)).first()
+        raw[name] = raw[name].where(F.col("load_seq") <= last["load_seq"] if last else F.lit(False))
+    warehouse = Warehouse(spark, f"{warehouse_root(spark, raw_dir)}/before-delivery")
+    build_layers(warehouse, raw, publish=None)
+    return reconciliation.restated_revenue_by_month(Star(warehouse), star_for(spark, raw_dir))
+
+
 # --- incremental merges -------------------------------------------------------
 
 
-def _median_load_seq(df: DataFrame) -> int:
-    return int(df.approxQuantile("load_seq", [0.5], 0.001)[0])
+def _merged_warehouse(spark: SparkSession, raw_dir: str, name: str, raw: dict[str, DataFrame], cuts: dict[str, int | None]) -> Warehouse:
+    """A warehouse that holds silver from the rows below ``cuts``, built on first use.
+
+    A cut that is None lies half way through its export.  The folder depends
+    on the exports and the cuts, so a stopped job goes on where it was.
+    """
+    ends = {t: raw[t].agg(F.min("load_seq"), F.max("load_seq")).first() for t, cut in cuts.items() if cut is None}
+    cuts = {t: (ends[t][0] + ends[t][1] + 1) // 2 if t in ends and ends[t][0] is not None else cut or 0 for t, cut in cuts.items()}
+    part = "-".join(str(cut) for cut in cuts.values())
+    warehouse = Warehouse(spark, f"{warehouse_root(spark, raw_dir)}/merged/{name}-{part}")
+    if warehouse.current_run("silver") is None:
+        refresh_silver(warehouse, {t: df.where(F.col("load_seq") < cuts[t]) if t in cuts else df for t, df in raw.items()})
+    return warehouse
 
 
 def silver_orders_incremental_merge(spark: SparkSession, raw_dir: str, cut: int | None = None) -> DataFrame:
-    """Silver orders built from export rows below ``cut``, then merged with the batch from ``cut`` on.
+    """Silver orders built from export rows below ``cut``, then merged with the delivery from ``cut`` on.
 
-    ``cut`` defaults to the median load_seq of the export.
+    Customers are complete; other exports are not read.
     """
-    s = star_for(spark, raw_dir)
-    raw = s.bronze("raw_orders")
-    cut = _median_load_seq(raw) if cut is None else cut
-    table = AppendOnlyTable(spark, f"{s.warehouse.root}/incremental/silver_orders/{new_run_id()}")
-    customers = s.silver("customers")
-    incremental.merge_orders(table, raw.where(F.col("load_seq") < cut), customers)
-    incremental.merge_orders(table, raw.where(F.col("load_seq") >= cut), customers)
-    return table.read(incremental.ORDER_STATE_SCHEMA).select(*ORDER_COLUMNS_OUT)
+    raw = {t: df if t in ("raw_orders", "raw_customers") else df.where(F.lit(False)) for t, df in read_exports(spark, raw_dir).items()}
+    warehouse = _merged_warehouse(spark, raw_dir, "orders", raw, {"raw_orders": cut})
+    merged = incremental.merge_silver(warehouse, raw)
+    if merged:
+        merged[0].commit()
+    return warehouse.read("silver", "orders").select(*ORDER_COLUMNS_OUT)
 
 
 def fact_sales_incremental_merge(spark: SparkSession, raw_dir: str, cut: int | None = None) -> DataFrame:
-    """Facts of order lines below ``cut``, then those of the batch from ``cut`` on appended.
+    """Facts of order lines below ``cut``, then those of the delivery from ``cut`` on; the other exports are complete."""
+    raw = read_exports(spark, raw_dir)
+    warehouse = _merged_warehouse(spark, raw_dir, "fact", raw, {"raw_order_items": cut})
+    incremental.merge_delivery(warehouse, raw)
+    return warehouse.read("gold", "fact_sales").select(*incremental.FACT_COLUMNS)
+
+
+def star_schema_incremental_refresh(spark: SparkSession, raw_dir: str, cuts: dict[str, int] | None = None) -> DataFrame:
+    """A star built from the export rows below ``cuts``, then merged with a delivery of all the others.
 
-    Orders, customers, products and stores are complete; ``cut`` defaults to
-    the median load_seq of the order line export.
+    ``cuts`` names a ``load_seq`` per export; an export that it leaves out is
+    cut half way.  Returns every fact line with the ids its keys stand for.
     """
-    s = star_for(spark, raw_dir)
-    raw = s.bronze("raw_order_items")
-    cut = _median_load_seq(raw) if cut is None else cut
-    table = AppendOnlyTable(spark, f"{s.warehouse.root}/incremental/fact_sales/{new_run_id()}")
-    keyed_orders = gold.order_keys(s.silver("orders"), s.dim_customer, s.dim_store, s.dim_date)
-    products = s.silver("products")
-    for part in (raw.where(F.col("load_seq") < cut), raw.where(F.col("load_seq") >= cut)):
-        incremental.merge_fact_lines(table, part, products, keyed_orders, s.dim_product)
-    return table.read(incremental.FACT_STATE_SCHEMA).select(*incremental.FACT_COLUMNS)
+    raw = read_exports(spark, raw_dir)
+    warehouse = _merged_warehouse(spark, raw_dir, "star", raw, {t: (cuts or {}).get(t) for t in raw})
+    incremental.merge_delivery(warehouse, raw)
+    return incremental.fact_by_natural_keys(Star(warehouse))
 
 
 # --- approximate answers, product sets and models -----------------------------
@@ -402,6 +469,10 @@ def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_top_products(s.fact, s.dim_product)
 
 
+def customer_product_recommendations(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
+    return recommendations.customer_product_recommendations(star_for(spark, raw_dir).fact, k)
+
+
 def frequent_product_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return itemsets.frequent_product_sets(star_for(spark, raw_dir).fact)
 

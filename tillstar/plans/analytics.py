@@ -25,7 +25,7 @@ from tillstar.plans.reports import (
     titled_pairs,
     with_calendar,
 )
-from tillstar.plans.star_sql import star_query
+from tillstar.plans.star_sql import sales_query, star_query
 
 
 def _dim(df: DataFrame, *cols: str) -> DataFrame:
@@ -48,7 +48,7 @@ def revenue_by_category_quarter(fact: DataFrame, dim_date: DataFrame, dim_produc
     )
 
 
-REVENUE_BY_CATEGORY_QUARTER_SQL = star_query("""
+REVENUE_BY_CATEGORY_QUARTER_SQL = sales_query("""
 SELECT p.category, a.year, a.quarter, CAST(sum(a.line_total) AS DECIMAL(20,2)) AS revenue,
        CAST(sum(a.quantity) AS BIGINT) AS units
 FROM active a JOIN dim_product p ON a.product_key = p.product_key
@@ -63,7 +63,7 @@ def revenue_by_region_month(fact: DataFrame, dim_date: DataFrame, dim_store: Dat
     )
 
 
-REVENUE_BY_REGION_MONTH_SQL = star_query("""
+REVENUE_BY_REGION_MONTH_SQL = sales_query("""
 SELECT s.region, a.month_start, CAST(sum(a.line_total) AS DECIMAL(20,2)) AS revenue, count(*) AS lines
 FROM active a JOIN dim_store s ON a.store_key = s.store_key
 WHERE a.date_key IS NOT NULL GROUP BY 1, 2""")
@@ -79,7 +79,7 @@ def revenue_by_store_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-REVENUE_BY_STORE_MONTH_SQL = star_query("""
+REVENUE_BY_STORE_MONTH_SQL = sales_query("""
 SELECT store_key, month_start, CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue,
        count(DISTINCT order_id) AS orders, count(*) AS lines
 FROM active WHERE date_key IS NOT NULL GROUP BY 1, 2""")
@@ -106,7 +106,7 @@ def product_margin_by_category(fact: DataFrame, dim_date: DataFrame, dim_product
     )
 
 
-PRODUCT_MARGIN_BY_CATEGORY_SQL = star_query("""
+PRODUCT_MARGIN_BY_CATEGORY_SQL = sales_query("""
 SELECT category, month_start, revenue, cost, CAST(revenue - cost AS DECIMAL(23,2)) AS margin,
        CAST(round(100.0 * (revenue - cost) / NULLIF(revenue, 0), 2) AS DECIMAL(27,2)) AS margin_pct
 FROM (SELECT p.category, a.month_start, CAST(sum(a.line_total) AS DECIMAL(20,2)) AS revenue,
@@ -130,7 +130,7 @@ def revenue_pivot_customer_type(fact: DataFrame, dim_date: DataFrame, dim_custom
     return pivoted.select("month_start", "business", "private", "other")
 
 
-REVENUE_PIVOT_CUSTOMER_TYPE_SQL = star_query("""
+REVENUE_PIVOT_CUSTOMER_TYPE_SQL = sales_query("""
 SELECT a.month_start,
   CAST(sum(a.line_total) FILTER (WHERE c.customer_type = 'Business') AS DECIMAL(20,2)) AS business,
   CAST(sum(a.line_total) FILTER (WHERE c.customer_type = 'Private') AS DECIMAL(20,2)) AS private,
@@ -163,7 +163,7 @@ def revenue_rollup_region_store(fact: DataFrame, dim_date: DataFrame, dim_store:
     return rolled.select(level.alias("level"), "year", "region", "store_key", "store_title", "revenue")
 
 
-REVENUE_ROLLUP_REGION_STORE_SQL = star_query("""
+REVENUE_ROLLUP_REGION_STORE_SQL = sales_query("""
 SELECT CASE WHEN grouping(s.store_key) = 0 THEN 'store' WHEN grouping(s.region) = 0 THEN 'region'
             WHEN grouping(a.year) = 0 THEN 'year' ELSE 'total' END AS level,
        a.year, s.region, s.store_key, s.store_title, CAST(sum(a.line_total) AS DECIMAL(20,2)) AS revenue
@@ -181,7 +181,7 @@ def running_revenue_by_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy("month_start")
 
 
-RUNNING_REVENUE_BY_YEAR_SQL = star_query("""
+RUNNING_REVENUE_BY_YEAR_SQL = sales_query("""
 SELECT month_start, revenue,
        CAST(sum(revenue) OVER (PARTITION BY year ORDER BY month_start ROWS UNBOUNDED PRECEDING) AS DECIMAL(30,2))
          AS ytd_revenue
@@ -202,7 +202,7 @@ def month_over_month_growth(fact: DataFrame, dim_date: DataFrame, dim_store: Dat
     return joined.select("region", "month_start", "revenue", "prev_revenue", growth.alias("growth_pct"))
 
 
-MONTH_OVER_MONTH_GROWTH_SQL = star_query("""
+MONTH_OVER_MONTH_GROWTH_SQL = sales_query("""
 SELECT m.region, m.month_start, m.revenue, p.revenue AS prev_revenue,
        CAST(round(100.0 * (m.revenue - p.revenue) / NULLIF(p.revenue, 0), 2) AS DECIMAL(38,2)) AS growth_pct
 FROM monthly m LEFT JOIN monthly p
@@ -229,16 +229,6 @@ def top_products_by_region_per_quarter(
     )
 
 
-TOP_PRODUCTS_BY_REGION_PER_QUARTER_SQL = star_query("""
-SELECT year, quarter, region, product_title, CAST(round(revenue, 2) AS DECIMAL(20,2)) AS revenue,
-       CAST(rnk AS INTEGER) AS rnk FROM (
-  SELECT a.year, a.quarter, s.region, p.product_title, sum(a.line_total) AS revenue,
-         rank() OVER (PARTITION BY a.year, a.quarter, s.region ORDER BY sum(a.line_total) DESC NULLS FIRST) AS rnk
-  FROM active a JOIN dim_product p ON a.product_key = p.product_key JOIN dim_store s ON a.store_key = s.store_key
-  WHERE a.date_key IS NOT NULL GROUP BY 1, 2, 3, 4)
-WHERE rnk <= 5""")
-
-
 def top_product_pairs_by_region(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent title pairs per store region; rnk is the position 1..k."""
     with_region = active(fact).where(F.col("store_key").isNotNull()).join(_dim(dim_store, "store_key", "region"), "store_key")
@@ -283,7 +273,7 @@ def product_pair_association(fact: DataFrame, min_orders: int = 20) -> DataFrame
     )
 
 
-PRODUCT_PAIR_ASSOCIATION_SQL = star_query("""
+PRODUCT_PAIR_ASSOCIATION_SQL = sales_query("""
 SELECT x AS product_x, y AS product_y, together,
        together / n AS support, together / hx AS confidence, (together / hx) / (hy / n) AS lift
 FROM (SELECT f1.product_key AS x, f2.product_key AS y, count(*) AS together
@@ -310,7 +300,7 @@ def slow_moving_products(fact: DataFrame, dim_date: DataFrame, dim_product: Data
     return out
 
 
-SLOW_MOVING_PRODUCTS_SQL = star_query("""
+SLOW_MOVING_PRODUCTS_SQL = sales_query("""
 SELECT p.product_key, p.product_title, l.last_sale_date
 FROM dim_product p LEFT JOIN (SELECT product_key, max(full_date) AS last_sale_date FROM active
                               WHERE date_key IS NOT NULL AND product_key IS NOT NULL GROUP BY 1) l
@@ -332,7 +322,7 @@ def unit_price_range_by_product_month(fact: DataFrame, dim_date: DataFrame) -> D
     )
 
 
-UNIT_PRICE_RANGE_BY_PRODUCT_MONTH_SQL = star_query("""
+UNIT_PRICE_RANGE_BY_PRODUCT_MONTH_SQL = sales_query("""
 SELECT product_key, month_start, min(unit_price) AS min_price, max(unit_price) AS max_price,
        count(DISTINCT unit_price) AS distinct_prices, count(*) AS lines
 FROM active WHERE date_key IS NOT NULL AND product_key IS NOT NULL AND unit_price IS NOT NULL GROUP BY 1, 2""")
@@ -355,7 +345,7 @@ def basket_stats_by_store_month(fact: DataFrame, dim_date: DataFrame) -> DataFra
     )
 
 
-BASKET_STATS_BY_STORE_MONTH_SQL = star_query("""
+BASKET_STATS_BY_STORE_MONTH_SQL = sales_query("""
 SELECT store_key, month_start, count(*) AS orders, CAST(avg(value) AS DOUBLE) AS avg_value,
        CAST(avg(size) AS DOUBLE) AS avg_lines, CAST(max(size) AS BIGINT) AS max_lines
 FROM (SELECT order_id, store_key, month_start, sum(line_total) AS value, count(*) AS size
@@ -399,7 +389,7 @@ def store_rank_in_region(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     )
 
 
-STORE_RANK_IN_REGION_SQL = star_query("""
+STORE_RANK_IN_REGION_SQL = sales_query("""
 SELECT region, store_key, revenue,
        CAST(dense_rank() OVER (PARTITION BY region ORDER BY revenue DESC NULLS FIRST) AS INTEGER) AS rnk,
        CAST(round(100.0 * revenue / NULLIF(sum(revenue) OVER (PARTITION BY region), 0), 2) AS DECIMAL(38,2)) AS share_pct
@@ -421,15 +411,6 @@ def multi_quarter_share_by_customer_type(fact: DataFrame, dim_date: DataFrame, d
     ).withColumn("pct_multi_quarter", numbers.percent("multi_quarter", "total"))
 
 
-MULTI_QUARTER_SHARE_BY_CUSTOMER_TYPE_SQL = star_query("""
-SELECT customer_type, count(*) FILTER (WHERE nq > 1) AS multi_quarter, count(*) AS total,
-       CAST(round(100.0 * count(*) FILTER (WHERE nq > 1) / count(*), 2) AS DECIMAL(27,2)) AS pct_multi_quarter
-FROM (SELECT a.customer_key, c.customer_type, count(DISTINCT a.year * 10 + a.quarter) AS nq
-      FROM active a JOIN dim_customer c ON a.customer_key = c.customer_key
-      WHERE a.date_key IS NOT NULL GROUP BY 1, 2)
-GROUP BY 1""")
-
-
 def _customer_days(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return with_calendar(active(fact).where(F.col("customer_key").isNotNull()), dim_date)
 
@@ -455,7 +436,7 @@ def first_order_cohort_retention(fact: DataFrame, dim_date: DataFrame) -> DataFr
     )
 
 
-FIRST_ORDER_COHORT_RETENTION_SQL = star_query("""
+FIRST_ORDER_COHORT_RETENTION_SQL = sales_query("""
 SELECT CAST(make_date(CAST(floor(c.cq / 4) AS INTEGER), CAST((c.cq % 4) * 3 + 1 AS INTEGER), 1) AS DATE) AS cohort_quarter,
        CAST(q.q - c.cq AS INTEGER) AS quarter_offset, count(*) AS customers, any_value(z.cohort_size) AS cohort_size
 FROM cq q JOIN (SELECT customer_key, min(q) AS cq FROM cq GROUP BY 1) c ON q.customer_key = c.customer_key
@@ -478,7 +459,7 @@ def new_vs_returning_revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> D
     )
 
 
-NEW_VS_RETURNING_REVENUE_BY_MONTH_SQL = star_query("""
+NEW_VS_RETURNING_REVENUE_BY_MONTH_SQL = sales_query("""
 SELECT a.month_start, CASE WHEN a.month_start = f.fm THEN 'new' ELSE 'returning' END AS kind,
        count(DISTINCT a.customer_key) AS customers, CAST(sum(a.line_total) AS DECIMAL(20,2)) AS revenue
 FROM active a JOIN (SELECT customer_key, min(month_start) AS fm FROM active
@@ -507,7 +488,7 @@ def customer_order_intervals(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_ORDER_INTERVALS_SQL = star_query("""
+CUSTOMER_ORDER_INTERVALS_SQL = sales_query("""
 SELECT customer_key, count(*) AS order_days, CAST(median(gap) AS DOUBLE) AS median_gap_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM (SELECT customer_key, full_date - lag(full_date) OVER (PARTITION BY customer_key ORDER BY full_date) AS gap
@@ -536,7 +517,7 @@ def customer_lifetime_summary(fact: DataFrame, dim_date: DataFrame, dim_customer
     )
 
 
-CUSTOMER_LIFETIME_SUMMARY_SQL = star_query("""
+CUSTOMER_LIFETIME_SUMMARY_SQL = sales_query("""
 SELECT c.customer_key, p.first_date, p.last_date, COALESCE(p.orders, 0) AS orders, p.revenue,
        COALESCE(p.quarters, 0) AS quarters
 FROM dim_customer c LEFT JOIN (
@@ -562,7 +543,7 @@ def registration_to_first_order(fact: DataFrame, dim_date: DataFrame, dim_custom
     )
 
 
-REGISTRATION_TO_FIRST_ORDER_SQL = star_query("""
+REGISTRATION_TO_FIRST_ORDER_SQL = sales_query("""
 SELECT c.customer_type, CAST(year(c.registration_date) AS INTEGER) AS registration_year, count(*) AS customers,
        CAST(avg(f.first_date - c.registration_date) AS DOUBLE) AS avg_lag_days,
        count(*) FILTER (WHERE f.first_date - c.registration_date < 0) AS negative
@@ -583,7 +564,7 @@ def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).select(F.col("weekday").cast("int"), "day_of_week", "revenue", "orders", "lines")
 
 
-REVENUE_BY_WEEKDAY_SQL = star_query("""
+REVENUE_BY_WEEKDAY_SQL = sales_query("""
 SELECT CAST(isodow(full_date) AS INTEGER) AS weekday, dayname(full_date) AS day_of_week,
        CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue, count(DISTINCT order_id) AS orders, count(*) AS lines
 FROM active WHERE date_key IS NOT NULL GROUP BY 1, 2""")

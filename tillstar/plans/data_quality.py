@@ -18,7 +18,7 @@ from tillstar.operators.keys import running_max_before
 from tillstar.operators.linking import unmatched
 from tillstar.plans import gold, silver
 from tillstar.plans.quality import key_violations, missing_references
-from tillstar.plans.star_sql import blank_null, name_key, parse_date, star_query, strip, title_case
+from tillstar.plans.star_sql import blank_null, name_key, parse_date, sales_query, star_query, strip, title_case
 from tillstar.sources.raw import EXPORT_KEYS, RAW_TABLES
 
 
@@ -328,7 +328,7 @@ lorders AS (SELECT {_int_or_null(strip('order_nr'))} AS order_id FROM kept_order
 litems AS (SELECT {_int_or_null(strip('item'))} AS item_id FROM kept_items)""",
 )
 
-CHECK_FOREIGN_KEYS_SQL = star_query(
+CHECK_FOREIGN_KEYS_SQL = sales_query(
     """
 SELECT item_id, 'customer_key' AS key_column, customer_key AS key_value FROM fact_sales
   WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM dim_customer)

@@ -185,9 +185,3 @@ DIM_PRODUCT_SQL = star_query(
 DIM_STORE_SQL = star_query(
     "SELECT CAST(store_key AS BIGINT) AS store_key, store_id, store_title, city, region FROM dim_store"
 )
-DIM_DATE_SQL = star_query("SELECT * FROM dim_date")
-FACT_SALES_SQL = star_query(
-    "SELECT sales_key, order_id, item_id, CAST(customer_key AS BIGINT) AS customer_key, "
-    "CAST(product_key AS BIGINT) AS product_key, CAST(store_key AS BIGINT) AS store_key, date_key, order_status, "
-    "quantity, unit_price, line_total FROM fact_sales"
-)

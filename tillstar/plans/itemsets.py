@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.plans.reports import basket_pairs, baskets
-from tillstar.plans.star_sql import star_query
+from tillstar.plans.star_sql import sales_query
 
 
 def frequent_product_sets(fact: DataFrame, min_orders: int = 50) -> DataFrame:
@@ -55,7 +55,7 @@ def frequent_product_sets(fact: DataFrame, min_orders: int = 50) -> DataFrame:
     )
 
 
-FREQUENT_PRODUCT_SETS_SQL = star_query(
+FREQUENT_PRODUCT_SETS_SQL = sales_query(
     """
 SELECT [product_key] AS products, 1 AS set_size, count(*) AS orders FROM basket GROUP BY product_key HAVING count(*) >= 50
 UNION ALL

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import gold, quality, silver
+from tillstar.plans.catalog import LAYER_TABLES, publish_layer
 from tillstar.sources.raw import RAW_TABLES, export_schema, read_csv_exports, read_exports
 from tillstar.sources.warehouse import LayerRun, Warehouse
 
 log = logging.getLogger(__name__)
 
-SILVER_TABLES = ["stores", "products", "customers", "orders", "order_items"]
 ORDER_COLUMNS_OUT = silver.ORDER_COLUMNS
-GOLD_TABLES = ["dim_customer", "dim_product", "dim_store", "dim_date", "fact_sales"]
 UNMATCHED_TABLE = "unmatched_order_customers"
+MARKS_TABLE = "load_marks"
 
 
 @dataclass
@@ -84,6 +84,13 @@ def land_bronze(warehouse: Warehouse, raw: dict[str, DataFrame]) -> LayerResult:
     return result
 
 
+def load_marks(raw: dict[str, DataFrame]) -> DataFrame:
+    """Highest ``load_seq`` of each export (NULL without rows): where the next merge begins."""
+    return quality.union_all(
+        [df.agg(F.lit(name).alias("table_name"), F.max("load_seq").alias("load_seq")) for name, df in raw.items()]
+    )
+
+
 def refresh_silver(warehouse: Warehouse, bronze: dict[str, DataFrame]) -> LayerResult:
     """Rebuild the five silver tables in dependency order; all or nothing."""
     run = warehouse.start("silver")
@@ -128,15 +135,24 @@ def refresh_silver(warehouse: Warehouse, bronze: dict[str, DataFrame]) -> LayerR
         resolved.unpersist()
     log.info("silver orders: %d orders name no known customer", unmatched)
 
+    run.write(MARKS_TABLE, load_marks(bronze))
     run.commit()
     return result
 
 
+def check_references(fact: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, days: DataFrame) -> None:
+    """Every key in the fact that is not NULL must have a row in its dimension."""
+    dims = {"customer_key": customers, "product_key": products, "store_key": stores, "date_key": days}
+    references = [quality.missing_references(fact, key, dim, key) for key, dim in dims.items()]
+    quality.require_none(quality.union_all(references), "gold fact_sales references")
+
+
 def refresh_gold(warehouse: Warehouse, as_of: dt.date | None = None) -> LayerResult:
     """Rebuild the four dimensions and the fact from the current silver run; all or nothing."""
     spark = warehouse.spark
-    s = {t: warehouse.read("silver", t) for t in SILVER_TABLES}
-    n = {t: s[t].count() for t in SILVER_TABLES}
+    source = warehouse.current_run("silver")
+    s = {t: warehouse.read("silver", t, source) for t in LAYER_TABLES["silver"]}
+    n = {t: df.count() for t, df in s.items()}
     run = warehouse.start("gold")
     result = LayerResult("gold", run.run_id)
     counts = result.row_counts
@@ -187,48 +203,12 @@ def refresh_gold(warehouse: Warehouse, as_of: dt.date | None = None) -> LayerRes
         for key in keys
     ]
     quality.require_none(quality.union_all(key_checks), "gold keys")
-    references = [
-        quality.missing_references(fact, fk, dim, dim_key)
-        for fk, dim, dim_key in [
-            ("customer_key", dc, "customer_key"),
-            ("product_key", dp, "product_key"),
-            ("store_key", ds, "store_key"),
-            ("date_key", dd, "date_key"),
-        ]
-    ]
-    quality.require_none(quality.union_all(references), "gold fact_sales references")
+    check_references(fact, dc, dp, ds, dd)
 
     run.commit()
     return result
 
 
-def register_catalog(spark: SparkSession, warehouse: Warehouse, prefix: str = "") -> None:
-    """Expose the current runs as catalog tables ``<prefix>bronze.*``, ``<prefix>silver.*``, ``<prefix>gold.*``.
-
-    Also publishes the replaceable view ``<prefix>gold.revenue_over_time``.
-    """
-    layers = {"bronze": RAW_TABLES, "silver": SILVER_TABLES + [UNMATCHED_TABLE], "gold": GOLD_TABLES}
-    for layer, tables in layers.items():
-        db = f"{prefix}{layer}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        if warehouse.current_run(layer) is None:
-            continue
-        for table in tables:
-            if not warehouse.has(layer, table):
-                continue
-            spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-            spark.catalog.createTable(f"{db}.{table}", path=warehouse.path(layer, table), source="parquet")
-    if warehouse.current_run("gold") is not None:
-        publish_revenue_view(warehouse, prefix)
-
-
-def publish_revenue_view(warehouse: Warehouse, prefix: str = "") -> None:
-    """Create or replace the view ``<prefix>gold.revenue_over_time`` over the current gold tables."""
-    tables = (f"parquet.`{warehouse.path('gold', t)}`" for t in ("fact_sales", "dim_date"))
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}gold`")
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}gold`.revenue_over_time AS {gold.revenue_view_sql(*tables)}")
-
-
 def run_bronze(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> LayerResult:
     """Create the layers if absent and land the raw exports as bronze."""
     warehouse.create_layers()
@@ -243,22 +223,38 @@ def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def run_star_schema(
-    spark: SparkSession, raw_dir: str, warehouse: Warehouse, as_of: dt.date | None = None, csv: bool = False
+def build_layers(
+    warehouse: Warehouse, raw: dict[str, DataFrame], as_of: dt.date | None = None, publish: str | None = ""
 ) -> list[LayerResult]:
-    """Raw exports (Parquet, or CSV) to bronze, silver and gold in one run; stops at the first failing layer."""
+    """Raw exports to bronze, silver and gold in one run; stops at the first failing layer.
+
+    Each layer is published in the catalog as soon as it is current, in
+    databases whose names begin with ``publish``; None publishes nothing.
+    """
     warehouse.create_layers()
-    results = [land_bronze(warehouse, (read_csv_exports if csv else read_exports)(spark, raw_dir))]
-    results.append(refresh_silver(warehouse, bronze_tables(warehouse)))
-    results.append(refresh_gold(warehouse, as_of))
-    publish_revenue_view(warehouse)
+    results = []
+    for refresh in (
+        lambda: land_bronze(warehouse, raw),
+        lambda: refresh_silver(warehouse, bronze_tables(warehouse)),
+        lambda: refresh_gold(warehouse, as_of),
+    ):
+        results.append(refresh())
+        if publish is not None:
+            publish_layer(warehouse, results[-1].layer, publish)
     return results
 
 
+def run_star_schema(
+    spark: SparkSession, raw_dir: str, warehouse: Warehouse, as_of: dt.date | None = None, csv: bool = False, prefix: str = ""
+) -> list[LayerResult]:
+    """Build and publish all layers from a folder of exports (Parquet, or CSV)."""
+    return build_layers(warehouse, (read_csv_exports if csv else read_exports)(spark, raw_dir), as_of, prefix)
+
+
 def layer_report(warehouse: Warehouse, results: list[LayerResult]) -> DataFrame:
     """One row per written table (layer, table_name, row_count), counted on the stored tables."""
     parts = [
-        warehouse.read(r.layer, t).agg(
+        warehouse.read(r.layer, t, r.run_id).agg(
             F.lit(r.layer).alias("layer"),
             F.lit(t).alias("table_name"),
             F.count(F.lit(1)).cast("bigint").alias("row_count"),

@@ -16,7 +16,7 @@ from tillstar.functions import dates, numbers
 from tillstar.operators.keys import exact_ntile
 from tillstar.operators.linking import sized_broadcast
 from tillstar.operators.ranking import top_k_per_group
-from tillstar.plans.star_sql import star_query
+from tillstar.plans.star_sql import sales_query
 
 REVENUE = "decimal(20,2)"
 
@@ -240,36 +240,9 @@ def multi_quarter_customer_share(fact: DataFrame, dim_date: DataFrame) -> DataFr
 
 # --- the same reports stated in DuckDB SQL over the raw tables, for checking ---
 
-REVENUE_OVER_TIME_SQL = star_query(
+REVENUE_OVER_TIME_SQL = sales_query(
     """
 SELECT year, quarter, month, month_start, CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue
 FROM active WHERE date_key IS NOT NULL
 GROUP BY year, quarter, month, month_start ORDER BY month_start"""
 )
-
-TOP_PRODUCTS_BY_REGION_SQL = star_query(
-    """
-SELECT region, product_title, CAST(round(revenue, 2) AS DECIMAL(20,2)) AS revenue FROM (
-  SELECT s.region, p.product_title, sum(a.line_total) AS revenue,
-         rank() OVER (PARTITION BY s.region ORDER BY sum(a.line_total) DESC NULLS FIRST) AS rnk
-  FROM active a
-  JOIN dim_product p ON a.product_key = p.product_key
-  JOIN dim_store s ON a.store_key = s.store_key
-  CROSS JOIN anchor
-  WHERE a.full_date BETWEEN CAST(date_trunc('quarter', anchor - INTERVAL 3 MONTH) AS DATE)
-                        AND CAST(date_trunc('quarter', anchor) AS DATE) - 1
-  GROUP BY s.region, p.product_title)
-WHERE rnk <= 5"""
-)
-
-CUSTOMER_VALUE_SEGMENTS_SQL = star_query(
-    """
-SELECT customer_key, full_name, CAST(round(total, 2) AS DECIMAL(20,2)) AS total_revenue,
-       CASE ntile(3) OVER (ORDER BY total DESC NULLS FIRST, customer_key)
-            WHEN 1 THEN 'High Value' WHEN 2 THEN 'Mid Value' ELSE 'Low Value' END AS segment
-FROM (
-  SELECT a.customer_key, c.full_name, sum(a.line_total) AS total
-  FROM active a JOIN dim_customer c ON a.customer_key = c.customer_key CROSS JOIN anchor
-  WHERE a.full_date >= CAST(anchor - INTERVAL 12 MONTH AS DATE)
-  GROUP BY a.customer_key, c.full_name)"""
-)

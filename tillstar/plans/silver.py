@@ -134,6 +134,7 @@ def resolve_orders(
         F.col("load_seq"),
         F.col("order_nr"),
         F.col("customer_name"),
+        F.col("_name_key").alias("match_key"),
     )
 
 
@@ -141,8 +142,8 @@ ORDER_COLUMNS = ["order_id", "customer_id", "store_id", "order_date", "status"]
 
 
 def silver_orders_table(resolved: DataFrame) -> DataFrame:
-    """Stored silver orders: the contract columns plus the kept copy's load_seq."""
-    return resolved.select(*ORDER_COLUMNS, "load_seq")
+    """Stored silver orders, with the kept copy's load_seq, order number text and name key, by which merges link."""
+    return resolved.select(*ORDER_COLUMNS, "load_seq", "order_nr", "match_key")
 
 
 def unmatched_customers(resolved: DataFrame) -> DataFrame:
@@ -172,6 +173,7 @@ def clean_items(
 ) -> DataFrame:
     """Typed kept order lines linked to their product by exact stripped title.
 
+    The line number text and the title key are kept, by which merges link.
     ``carry`` names raw columns to pass through unchanged, for reports.
     """
     keyed = kept.withColumn("_title_key", text.strip_blank_to_null("product"))
@@ -192,6 +194,8 @@ def clean_items(
         F.coalesce(qty, F.lit(1)).alias("quantity"),
         (numbers.strict_money(price, "price") if strict else numbers.try_money(price)).alias("price"),
         F.col("load_seq"),
+        F.col("item"),
+        F.col("_title_key").alias("title_key"),
         *[F.col(c).alias(f"raw_{c}") for c in carry],
     )
 

@@ -17,24 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.keys import ensure_checkpoint_dir
 from tillstar.plans import pipeline
 from tillstar.sources.raw import RAW_TABLES
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import LAYERS, Warehouse
 
 
 class Star:
-    """The current silver and gold tables of one warehouse."""
+    """The tables of one warehouse as they were when this object was made; later refreshes do not mix in."""
 
     def __init__(self, warehouse: Warehouse, results: list[pipeline.LayerResult] | None = None):
         self.warehouse = warehouse
         self.results = results or []
+        self.runs = {layer: warehouse.current_run(layer) for layer in LAYERS}
 
     def silver(self, table: str) -> DataFrame:
-        return self.warehouse.read("silver", table)
+        return self.warehouse.read("silver", table, self.runs["silver"])
 
     def gold(self, table: str) -> DataFrame:
-        return self.warehouse.read("gold", table)
+        return self.warehouse.read("gold", table, self.runs["gold"])
 
     def bronze(self, table: str) -> DataFrame:
-        return self.warehouse.read("bronze", table)
+        return self.warehouse.read("bronze", table, self.runs["bronze"])
 
     @property
     def fact(self) -> DataFrame:
@@ -93,13 +94,42 @@ def _key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, warehouse_root(spark, raw_dir)
 
 
+def refresh(spark: SparkSession, raw_dir: str, first: str = "bronze") -> Star:
+    """Rebuild the layers of ``raw_dir`` from ``first`` on, publish them in the catalog and return the new star.
+
+    Earlier layers are built only where they are missing.  A failed refresh
+    is not remembered: the next call starts from the raw exports.
+    """
+    key = _key(spark, raw_dir)
+    with _lock:
+        old = _built.pop(key, None)
+        if first == "bronze":
+            _bronze.pop(key, None)
+        try:
+            warehouse, landed = bronze_for(spark, raw_dir)
+            results = [landed]
+            if old and first == "gold":
+                results.append(next(r for r in old.results if r.layer == "silver"))
+            else:
+                results.append(pipeline.refresh_silver(warehouse, pipeline.bronze_tables(warehouse)))
+                pipeline.publish_layer(warehouse, "silver")
+            results.append(pipeline.refresh_gold(warehouse))
+            pipeline.publish_layer(warehouse, "gold")
+        except Exception:
+            _bronze.pop(key, None)
+            raise
+        _built[key] = Star(warehouse, results)
+        return _built[key]
+
+
 def bronze_for(spark: SparkSession, raw_dir: str) -> tuple[Warehouse, pipeline.LayerResult]:
-    """The warehouse for ``raw_dir`` with its exports landed as bronze, landing them on first use."""
+    """The warehouse for ``raw_dir`` with its exports landed and published as bronze, landing them on first use."""
     key = _key(spark, raw_dir)
     with _lock:
         if key not in _bronze:
             warehouse = Warehouse(spark, key[1])
             _bronze[key] = (warehouse, pipeline.run_bronze(spark, raw_dir, warehouse))
+            pipeline.publish_layer(warehouse, "bronze")
         return _bronze[key]
 
 
@@ -109,21 +139,6 @@ def bronze_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def star_for(spark: SparkSession, raw_dir: str) -> Star:
-    """The star built from ``raw_dir``, built on first use in this application.
-
-    A failed build is not remembered: the next call starts from the raw exports.
-    """
-    key = _key(spark, raw_dir)
+    """The star built from ``raw_dir``, built on first use in this application."""
     with _lock:
-        cached = _built.get(key)
-        if cached is None:
-            try:
-                warehouse, landed = bronze_for(spark, raw_dir)
-                results = [landed, pipeline.refresh_silver(warehouse, pipeline.bronze_tables(warehouse))]
-                results.append(pipeline.refresh_gold(warehouse))
-            except Exception:
-                _bronze.pop(key, None)
-                raise
-            pipeline.publish_revenue_view(warehouse)
-            cached = _built[key] = Star(warehouse, results)
-        return cached
+        return _built.get(_key(spark, raw_dir)) or refresh(spark, raw_dir, first="silver")

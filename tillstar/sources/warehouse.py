@@ -125,18 +125,15 @@ class Warehouse:
         commits = self._fs.list_names(f"{self.root}/{layer}/_commits")
         return commits[-1] if commits else None
 
-    def path(self, layer: str, table: str) -> str:
-        run = self.current_run(layer)
+    def path(self, layer: str, table: str, run: str | None = None) -> str:
+        """Folder of a table in ``run``, by default the layer's current run."""
+        run = run or self.current_run(layer)
         if run is None:
             raise LookupError(f"layer {layer} has no committed run under {self.root}")
         return f"{self.root}/{layer}/runs/{run}/{table}"
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
-
-    def has(self, layer: str, table: str) -> bool:
-        run = self.current_run(layer)
-        return run is not None and self._fs.exists(f"{self.root}/{layer}/runs/{run}/{table}")
+    def read(self, layer: str, table: str, run: str | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.path(layer, table, run))
 
 
 class AppendOnlyTable:
