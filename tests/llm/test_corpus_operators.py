@@ -147,3 +147,24 @@ def test_toxic_words_are_learnt(spark):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id bigint, toxic int")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, F.lit(True))).collect()}
     assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i in range(200, 300)]) > 0.95 and 0 <= scores[900] < 0.5
+
+
+def test_long_lists_give_the_same_groups(spark, monkeypatch):
+    # Copies of one made-up text with some words changed: some are similar to others, most are not.
+    random = np.random.default_rng(3)
+    texts = []
+    for _ in range(60):
+        text = [f"w{i}" for i in range(120)]
+        for at in random.choice(120, random.integers(0, 6), replace=False):
+            text[at] = f"x{random.integers(1000)}"
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(116)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    for name, value in (("LONG_LIST", 2), ("LIST_PART", 7), ("COMPARE_ALL", 1)):
+        monkeypatch.setattr(jaccard, name, value)
+    assert {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()} == dict(enumerate(group))

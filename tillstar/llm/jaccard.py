@@ -28,9 +28,13 @@ from tillstar.llm.words import TextSlice, map_texts, mix, span_hashes, text_slic
 SHINGLE = 5  # words
 PERCENT = 75  # least intersection as a share of the union
 SCAN_COST = 4  # cost of scanning one list, in keys of a subset join
-MAX_FREQUENT = 1 << 17  # shingles whose frequency is kept for the order, by the threshold below
+MAX_FREQUENT = 1 << 20  # shingles whose frequency is kept for the order (16 MB), by the threshold below
+COUNTED = 4_000_000  # shingles that a task counts together
 OUTLINE_BITS = 1024  # fewest parity bits that stand for a set when pairs are first compared
-COMPARE_ALL = 8  # open pairs for each list entry from which on all of them are compared at once
+COMPARE_ALL = 8  # comparisons in each round for each list entry; no more open pairs than that are compared at once
+
+LONG_LIST = 64  # entries from which on a list's pairs are formed and ruled out within tasks
+LIST_PART = 2_000  # entries of a long list that one task compares with as many others
 
 
 def _slack(n: int) -> int:
@@ -96,14 +100,31 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the most frequent shingles, at most ``MAX_FREQUENT``.
 
     They only order each set from rare to frequent; any order finds the same
-    pairs.  A slice of texts reports what it holds three times or more.
+    pairs.  Every ``COUNTED`` shingles, a task reports those it met three times
+    or more, so a list of rare shingles does not grow with the corpus.
     """
 
-    def count(part: TextSlice, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        hashes, n = np.unique(np.concatenate(shingle_sets(part)), return_counts=True)
-        return {"hash": hashes[n > 2].view(np.int64), "n": n[n > 2]}
+    schema = pa.schema([("hash", pa.int64()), ("n", pa.int64())])
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes[n > 2].view(np.int64)), pa.array(n[n > 2])], schema=schema)
 
-    counts = saved(map_texts(docs.select("text"), count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                sets = shingle_sets(part)
+                waiting += sets
+                size += sum(map(len, sets))
+                if size > COUNTED:
+                    yield repeated(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield repeated(waiting)
+
+    found = docs.select("text").mapInArrow(count, "hash bigint, n bigint")
+    counts = saved(found.groupBy("hash").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     found = counts.where(F.col("n") > total // MAX_FREQUENT).toPandas().sort_values("n")
     hashes = found["hash"].to_numpy(dtype=np.int64).view(np.uint64)
@@ -194,6 +215,46 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def near_outlines(node: np.ndarray, size: np.ndarray, component: np.ndarray, outlines: list[np.ndarray], part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unconnected pairs of sets, from different parts if there are two, that may be similar by size and outline."""
+    length = np.array([len(o) for o in outlines])
+    across = part.min() != part.max()
+    found = []
+    for bits in np.unique(length):
+        rows, others = np.flatnonzero(length == bits), np.flatnonzero((length == bits) | (length == 2 * bits))
+        shown = np.array([o if len(o) == bits else o[:bits] ^ o[bits:] for o in (outlines[i] for i in others)]).view(np.uint64)
+        own = shown[np.searchsorted(others, rows)]
+        for at in range(0, len(rows), 32):
+            some = rows[at : at + 32]
+            differing = np.bitwise_count(own[at : at + 32, None] ^ shown).sum(axis=2, dtype=np.int64)
+            near = (100 + PERCENT) * differing <= (100 - PERCENT) * (size[some][:, None] + size[others])
+            near &= component[some][:, None] != component[others]
+            near &= (length[others] > bits) | (some[:, None] < others)
+            if across:
+                near &= part[some][:, None] != part[others]
+            a, b = np.nonzero(near)
+            found.append((some[a], others[b]))
+    a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+    return np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
+
+
+def _long_list_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """Unconnected pairs of long lists that may be similar; all others are ruled out where the list's parts meet."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        columns = (table[c].to_numpy() for c in ("node", "n", "component"))
+        outlines = [np.array(o) for o in table["outline"].to_numpy()]
+        a, b = near_outlines(*columns, outlines, table["part"].to_numpy())
+        return pa.table({"a": a, "b": b})
+
+    parts = F.ceil(F.col("all") / LIST_PART)
+    own = lists.withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), parts))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    met = met.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
+    shown = met.join(texts.select("node", "outline"), "node").select("key", "i", "j", "node", "n", "component", "part", "outline")
+    return shown.groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _links(lists: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Links between nodes that connect everything similar (not every link within a component)."""
     size = lists.count()
@@ -201,28 +262,37 @@ def _links(lists: DataFrame, texts: DataFrame) -> DataFrame | None:
         return None
     # First each set meets only the leader that it shares most lists with; that joins most copies.
     open_lists = lists.withColumn("component", F.col("node"))
-    leaders = lambda entries: entries.groupBy("key").agg(F.min_by(F.struct("node", "n", "component"), "node").alias("x")).select("key", "x.*")
-    best = _pairs(open_lists, leaders(open_lists)).groupBy("of", "a", "b").count().groupBy("of").agg(
+    def leaders(entries: DataFrame, most: int) -> DataFrame:
+        """Up to ``most`` entries of every list, the same of lists that hold the same sets."""
+        least = F.min_by(F.struct("node", "n", "component"), "node").alias("x")
+        return entries.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(most))).agg(least).select("key", "x.*")
+
+    best = _pairs(open_lists, leaders(open_lists, 1)).groupBy("of", "a", "b").count().groupBy("of").agg(
         F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("x")
     )
     links = saved(_similar(best.select("x.*").distinct(), texts))
+    before = None
     while True:
         components = connected_components(links)
         named = open_lists.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         per_component = named.groupBy("key", "component").count()
         mixed = per_component.groupBy("key").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("own")).where("all * all > own")
-        open_lists = saved(named.join(mixed.select("key"), "key", "left_semi"))
+        open_lists = saved(named.join(mixed.select("key", "all"), "key"))
         to_compare = mixed.agg(F.sum(F.expr("(all * all - own) / 2"))).first()[0] or 0
         if not to_compare:
             return links
-        last = to_compare <= COMPARE_ALL * size
+        # Leaders go on meeting their lists as long as that connects many sets; what is left is mostly different.
+        last = to_compare <= COMPARE_ALL * size or before is not None and 2 * to_compare > before
+        before = to_compare
         if last:
-            pairs = _pairs(open_lists, open_lists).where("of = a")
-        else:  # a leader meets its whole list, then leaves it
-            heads = leaders(open_lists)
-            pairs = _pairs(open_lists, heads)
+            short, long = open_lists.where(F.col("all") <= LONG_LIST), open_lists.where(F.col("all") > LONG_LIST)
+            pairs = _pairs(short, short).where("of = a").select("a", "b").union(_long_list_pairs(long, texts))
+        else:
+            heads = leaders(open_lists, COMPARE_ALL)
+            pairs = _pairs(open_lists, heads).select("a", "b")
             open_lists = open_lists.join(heads.select("key", "node"), ["key", "node"], "left_anti")
-        links = saved(links.union(_similar(pairs.select("a", "b").distinct(), texts)))
+        open_lists = open_lists.drop("all")
+        links = saved(links.union(_similar(pairs.distinct(), texts)))
         if last:
             return links
 
