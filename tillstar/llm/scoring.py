@@ -21,7 +21,7 @@ from tillstar.llm.storage import saved
 from tillstar.llm.words import TextSlice, rows_of, span_hashes, text_slices
 
 DEPTH = 5  # context bytes of the deepest estimates
-BLOCK_BYTES = 64_000_000  # text scored together
+BLOCK_BYTES = 16_000_000  # text scored together
 GROUP_GRAMS = 200_000  # tree leaves evaluated together
 _PENDING = 3_000_000  # entries gathered by a task before it merges them
 _WORD_FLAG = np.uint64(1 << 63)
@@ -130,7 +130,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         words.select("key", F.log10((F.col("n") + 0.5) / F.lit(spread)).alias("value"), (F.col("n") > 0).alias("known"))
     )
     blocks = max(1, math.ceil((size["bytes"] or 0) / BLOCK_BYTES))
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
 
     def ask(table: pa.Table) -> pa.Table:
         tally = _Tally()
