@@ -39,6 +39,17 @@ def test_repeated_passages_go_from_the_rows_that_hold_them(spark):
     assert left(pipeline.cut_repeats, spark, rows) == want
 
 
+def test_columns_with_any_name_stay_and_empty_tables_pass(spark, tmp_path):
+    spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    schema = "doc_id bigint, text string, _row string, _kept int, others string, document string, row int, `a b` string, n int"
+    rows = [(1, A, "r", 1, "o", "d", 2, "x", 3), (2, f"{B} {B}", "r", 1, "o", "d", 2, "x", 3), (3, None, None, None, None, None, None, None, None)]
+    cut = [rows[0], rows[2]]
+    for stage, want in ((pipeline.keep_one_of_similar, rows), (pipeline.cut_repeats, cut), (pipeline.drop_leaks, rows)):
+        docs = stage(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+        assert sorted(map(tuple, docs.collect())) == want and docs.columns[2:5] == ["_row", "_kept", "others"]
+        assert stage(spark, spark.createDataFrame([], schema), str(tmp_path)).count() == 0
+
+
 def test_leaks_go_by_row(spark, tmp_path):
     spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     leak = f"before {PASSAGE} after"

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.llm.words import TextSlice, map_texts, mix, span_hashes, window_hashes
 
@@ -85,15 +86,16 @@ def _column(rows: pa.RecordBatch, name: str) -> np.ndarray:
     return rows.column(name).to_numpy(zero_copy_only=False)
 
 
-def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop every word covered by a run of ``length`` words that also starts anywhere else.
 
     Runs are judged on the texts as given, and all copies go, the first one
     included.  Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the
     remaining words joined by single spaces.  A NULL, empty or short text loses nothing; repeated
-    rows are copies of each other.
+    rows are copies of each other.  An empty table gives no rows.  ``carry`` names further
+    columns of ``docs``, or its ``text``, to pass through.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"), *(c for c in carry if c != "text"))
 
     def name_halves(part: TextSlice, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         found = _Halves(part, length)
@@ -124,8 +126,10 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
             words = a + np.flatnonzero(stays[a:b])
             kept.append(b" ".join([data[i:j] for i, j in zip(first[words].tolist(), last[words].tolist(), strict=True)]).decode())
         removed = np.concatenate([[0], np.cumsum(~stays)])[first_word]
-        return {"doc_id": rows.column("doc_id"), "n_words": np.diff(first_word), "n_removed": np.diff(removed), "kept": kept}
+        return {"doc_id": rows.column("doc_id"), "n_words": np.diff(first_word), "n_removed": np.diff(removed), "kept": kept} | {c: rows.column(c) for c in carry}
 
     halves = _repeated(map_texts(texts, name_halves, _PLACES))
     windows = _repeated(map_texts(texts.join(halves, "row"), extend, _PLACES))
-    return map_texts(texts.join(windows, "row", "left"), cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    schema = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    schema = StructType([*schema, *(docs.schema[c] for c in carry)])
+    return map_texts(texts.join(windows, "row", "left"), cut, schema)

@@ -125,20 +125,20 @@ def group_ids(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
 def map_texts(
     df: DataFrame,
     fn: Callable[[TextSlice, pa.RecordBatch], dict[str, np.ndarray | pa.Array | list]],
-    schema: str,
+    schema: str | StructType,
 ) -> DataFrame:
     """Apply ``fn`` to bounded slices of the ``text`` column, within the tasks that hold the rows.
 
     ``fn`` gets a slice and the same rows of the other columns, and returns
     the columns of ``schema`` by name, with any number of rows.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 out = fn(part, batch.slice(part.first_row, part.rows))
-                arrays = [pa.array(out[f.name], type=f.type) for f in arrow_schema]
+                arrays = [x.cast(f.type) if isinstance(x := out[f.name], pa.Array) else pa.array(x, type=f.type) for f in arrow_schema]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
