@@ -75,8 +75,10 @@ class LanguageModel:
 def fit_codes(x: np.ndarray, languages: np.ndarray, steps: int = 400, rate: float = 3.0) -> LanguageModel:
     """Fit one logistic classifier per code bit by momentum descent on all rows."""
     names = sorted(set(languages.tolist()))
+    if not names:
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros((0, 1)))
     codes = codewords(len(names))
-    truth = codes[np.searchsorted(names, languages)] if names else np.zeros((0, codes.shape[1]))
+    truth = codes[np.searchsorted(names, languages)]
     weights, offsets = np.zeros((x.shape[1], codes.shape[1])), np.zeros(codes.shape[1])
     speed, speed0 = np.zeros_like(weights), np.zeros_like(offsets)
     for _ in range(steps if len(names) > 1 else 0):
@@ -85,8 +87,8 @@ def fit_codes(x: np.ndarray, languages: np.ndarray, steps: int = 400, rate: floa
         speed0 = 0.9 * speed0 + pull.mean(axis=0)
         weights, offsets = weights + rate * speed, offsets + rate * speed0
     right = truth * (x @ weights + offsets) > 0
-    member = np.array([languages == name for name in names], dtype=float).reshape(len(names), -1)
-    trust = (member @ right + 1) / (member.sum(axis=1, keepdims=True) + 2) if names else np.zeros((0, codes.shape[1]))
+    member = np.array([languages == name for name in names], dtype=float)
+    trust = (member @ right + 1) / (member.sum(axis=1, keepdims=True) + 2)
     return LanguageModel(names, codes, weights, offsets, trust / np.maximum(trust.sum(axis=1, keepdims=True), 1e-9))
 
 
