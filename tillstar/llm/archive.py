@@ -8,11 +8,13 @@ them gives the original records back.
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CRLF = "\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # the format's name for such revisits
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -33,7 +35,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
     ``response`` record; the others become ``revisit`` records that refer to
     it and have no body.  A NULL page counts as empty, a NULL URL has an
     empty target, and a NULL id sorts first.  A repeated row of the response
-    is a response again; its payload is still stored once.
+    is a response again; its payload is still stored once.  Pages carry no
+    date, so all records bear the time of writing.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
@@ -49,9 +52,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit("WARC/1.1" + _CRLF),
         _line("WARC-Type", F.when(F.col("is_response"), "response").otherwise("revisit")),
         _line("WARC-Record-ID", name(F.col("page_id"))),
+        _line("WARC-Date", F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", "")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
-        F.when(F.col("is_response"), F.lit("")).otherwise(_line("WARC-Refers-To", name(F.col("first.id")))),
+        F.when(F.col("is_response"), F.lit("")).otherwise(
+            F.concat(_line("WARC-Profile", F.lit(_SAME_PAYLOAD)), _line("WARC-Refers-To", name(F.col("first.id"))))
+        ),
         _line("Content-Length", F.when(F.col("is_response"), F.col("length")).otherwise(0).cast("string")),
         F.lit(_CRLF),
     )
