@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.words import TextSlice, map_texts, mix
 
 ROWS_PER_LANGUAGE = 500  # training texts of each language
+PARTS = 64  # parts of a language from which training texts are picked first
 BUCKETS = 2048  # hashed n-grams
 AMBIGUOUS_BELOW = 0.6  # score under which a prediction is flagged
 UNKNOWN = "und"
@@ -94,16 +95,14 @@ def fit_codes(x: np.ndarray, languages: np.ndarray, steps: int = 400, rate: floa
 
 def fit_languages(docs: DataFrame, learn_from: Column) -> LanguageModel:
     """Fit to at most ``ROWS_PER_LANGUAGE`` texts of each language among the rows where ``learn_from`` holds."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        docs.where(learn_from & F.col("lang").isNotNull())
-        .select("doc_id", "lang")
-        .withColumn("_n", F.row_number().over(first))
-        .where(F.col("_n") <= ROWS_PER_LANGUAGE)
-        .select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"))
-    )
+    picked = docs.where(learn_from & F.col("lang").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"))
+    # The first window runs within parts of each language, so the second stays small however common a language is.
+    for part in (F.pmod(F.xxhash64("_id"), F.lit(PARTS)), F.lit(0)):
+        first = Window.partitionBy("_lang", part).orderBy(F.xxhash64("_id"), "_id")
+        picked = picked.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= ROWS_PER_LANGUAGE).drop("_n")
     same = (F.col("doc_id") == F.col("_id")) & (F.col("lang") == F.col("_lang"))
-    texts = docs.select("doc_id", "text", "lang").join(picked.distinct(), same).select("text", "_lang")
+    # The ids are no more than the texts that the fit gathers anyway, so they are sent to the documents.
+    texts = docs.select("doc_id", "text", "lang").join(F.broadcast(picked.distinct()), same).select("text", "_lang")
 
     def measure(part: TextSlice, rows: pa.RecordBatch) -> dict[str, object]:
         return {"x": list(ngram_shares(part)), "lang": rows.column("_lang")}
