@@ -6,7 +6,7 @@ from rawdata import small_exports, write_exports
 
 from tillstar.plans.pipeline import run_star_schema
 from tillstar.plans.star import Star, build_star
-from tillstar.sources.raw import EXPORT_COLUMNS, parse_csv_files, read_csv_export
+from tillstar.sources.raw import EXPORT_COLUMNS, csv_records, parse_csv_files, read_csv_export
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -64,3 +64,12 @@ def test_csv_folder_builds_the_same_star_as_parquet(spark, scratch):
     run_star_schema(spark, scratch, warehouse, csv=True)
     expected = build_star(spark, write_exports(spark, f"{scratch}/raw", exports), f"{scratch}/from-parquet")
     assert sorted(map(str, Star(warehouse).fact.collect())) == sorted(map(str, expected.fact.collect()))
+
+
+def test_carriage_return_within_a_value_is_kept(spark, scratch):
+    # made-up stores with damaged titles
+    text = 'Store,Title\r\n1,"a\rb"\r\n2,c\rd\r\n3,"e\r\nf"\r\n,""\r'
+    assert list(csv_records(text, 2)) == [["1", "a\rb"], ["2", "c\rd"], ["3", "e\r\nf"], [None, ""]]
+    path = write(scratch, "returns.csv", "Store,Title,City,Region\n1,a\rb,c,d\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv_export(spark, path, EXPORT_COLUMNS["raw_stores"]).collect()

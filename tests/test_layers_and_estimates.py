@@ -119,3 +119,16 @@ def test_demand_forecast_beats_naive_forecasts_on_held_out_quarter(spark, sf001)
     ).first()
     assert model_err < last_err and model_err < zero_err
     assert jobs.product_demand_forecast(spark, sf001).where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_models_learn_nothing_from_a_single_quarter_or_none(spark, sf001):
+    s = star_for(spark, sf001)
+    spring = s.dim_date.where("year = 2024 AND quarter = 2").agg(F.min("date_key"), F.max("date_key")).first()
+    one = s.fact.where(F.col("date_key").between(*spring))
+    chances = models.repeat_purchase_propensity(one, s.dim_date)
+    units = models.product_demand_forecast(one, s.dim_date, s.dim_store)
+    assert chances.count() > 0 and chances.where("probability IS NOT NULL OR active_quarters != 1").count() == 0
+    assert units.count() > 0 and units.where("forecast_units IS NOT NULL OR forecast_quarter != DATE'2024-07-01'").count() == 0
+    nothing = s.fact.limit(0)
+    assert models.repeat_purchase_propensity(nothing, s.dim_date).schema.names == jobs.repeat_purchase_propensity(spark, sf001).schema.names
+    assert models.product_demand_forecast(nothing, s.dim_date, s.dim_store).count() == 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
@@ -66,7 +67,8 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str], multilin
     numbers the rows 1..n in file order (file path, then byte offset of the
     split, then position within the split), densely and independently of how
     the file was split.  ``multiline`` allows newlines inside quoted fields,
-    which makes each file a single split, so it is opt-in.
+    which makes each file a single split, so it is opt-in.  A carriage return
+    ends a line here, so one within an unquoted value fails the read.
     """
     from tillstar.operators.keys import global_positions
 
@@ -102,13 +104,18 @@ def read_csv_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def csv_records(content: str, width: int) -> Iterator[list[str | None]]:
-    """Records of a CSV file's text after its header line; unquoted empty values are None, quoted ones ''."""
+    """Records of a CSV file's text after its header line; unquoted empty values are None, quoted ones ''.
+
+    Lines end in LF or CRLF; a carriage return anywhere else belongs to its value.
+    """
     csv.field_size_limit(sys.maxsize)
-    lines = io.StringIO(content.partition("\n")[2], newline="")
+    # The parser ends a record at every carriage return, so those within values are parsed as a character the text lacks.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in content)
+    lines = io.StringIO(re.sub(r"\r(?!\n|\Z)", stand_in, content.partition("\n")[2]), newline="")
     for place, record in enumerate(csv.reader(lines, quoting=csv.QUOTE_NOTNULL, strict=True), 1):
         if len(record) != width:
             raise ValueError(f"record {place} has {len(record)} values, not {width}")
-        yield record
+        yield [value and value.replace(stand_in, "\r") for value in record]
 
 
 def parse_csv_files(files: DataFrame, name: str) -> DataFrame:
