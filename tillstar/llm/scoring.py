@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,16 +145,14 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         return pa.table({"block": np.full(len(keys), table["block"][0].as_py(), np.int32), "key": keys})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = answers["key"].to_numpy()
-        order = np.argsort(keys)
-        keys, values = keys[order], answers["value"].to_numpy()[order]
-        is_known = answers["known"].to_numpy()[order]
+        places = pd.Index(answers["key"].to_numpy())
+        values, is_known = answers["value"].to_numpy(), answers["known"].to_numpy()
         out = []
         for part in text_slices(texts["text"]):
             grams, bounds, words, first_word = _keys(part)
-            at = np.searchsorted(keys, words.view(np.int64))
+            at = places.get_indexer(words.view(np.int64))
             owner = rows_of(first_word)
-            total = np.bincount(rows_of(bounds), values[np.searchsorted(keys, grams.view(np.int64))], part.rows)
+            total = np.bincount(rows_of(bounds), values[places.get_indexer(grams.view(np.int64))], part.rows)
             out.append(pa.table({
                 "doc_id": texts["doc_id"].slice(part.first_row, part.rows),
                 "n_tokens": np.diff(first_word) + 1,
