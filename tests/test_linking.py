@@ -32,6 +32,19 @@ def test_lookup_join_uses_the_split_path_beyond_the_limit(spark):
     assert out.where(F.col("v").isNull()).count() == 100
 
 
+def test_a_large_lookup_reads_the_joined_rows_once(spark):
+    big = spark.range(500).withColumn("k", F.col("id") % 5)
+    lookup = spark.createDataFrame([(k, k * 10) for k in range(4)], "k bigint, v bigint")
+    out = linking.lookup_join(big, lookup, "k", "left", rows=4, limit=0)
+    assert out._jdf.queryExecution().analyzed().toString().count("Range (0, 500") == 1
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        split = linking.lookup_join(big, lookup, "k", "left", rows=4, limit=0)
+        assert sorted(split.collect()) == sorted(out.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+
+
 def test_chunked_pairs_of_large_baskets_equal_the_plain_self_join(spark):
     from tillstar.plans import reports
 
