@@ -82,3 +82,13 @@ def test_top_products_per_quarter_and_repeat_share_by_type(spark):
     assert sorted((r.quarter, r.product_title, r.rnk) for r in got) == [(1, "P1", 1), (1, "P2", 1), (2, "P1", 2), (2, "P2", 1)]
     share = analytics.multi_quarter_share_by_customer_type(fact(spark, rows), cal, customers).collect()
     assert [tuple(r) for r in share] == [(None, 1, 2, Decimal("50.00"))]
+
+
+def test_recommendations_summed_in_blocks_equal_those_of_one_block(spark, monkeypatch):
+    lines = [(100 * c + p, c, p % 7 + 1) for c in range(1, 9) for p in range(c, c + 3)]
+    rows = [(order // 3, customer, product) for order, customer, product in lines]
+    sales = spark.createDataFrame(rows, "order_id bigint, customer_key bigint, product_key bigint").selectExpr("*", "'completed' AS order_status")
+    whole = recommendations.customer_product_recommendations(sales, k=3).collect()
+    monkeypatch.setattr(recommendations, "BLOCK_PAIRS", 4)
+    monkeypatch.setattr(recommendations, "GROUP_ROWS", 2)
+    assert whole and sorted(recommendations.customer_product_recommendations(sales, k=3).collect()) == sorted(whole)
