@@ -168,3 +168,16 @@ def test_long_lists_give_the_same_groups(spark, monkeypatch):
     for name, value in (("LONG_LIST", 2), ("LIST_PART", 7), ("COMPARE_ALL", 1)):
         monkeypatch.setattr(jaccard, name, value)
     assert {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()} == dict(enumerate(group))
+
+
+def test_long_lists_yield_fewer_links_than_sets():
+    # All sets are similar to each other, but for the last two, which are similar to one another only.
+    sets = [np.setdiff1d(np.arange(400, dtype=np.uint64), np.uint64(i)) for i in range(50)]
+    sets += [np.arange(1000, 1300, dtype=np.uint64), np.arange(1001, 1300, dtype=np.uint64)]
+    node = np.arange(100, 152)
+    a, b = jaccard.joining_links(node, node, np.zeros(52, np.int64), sets)
+    group = {n: n for n in node.tolist()}
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        group = {n: group[x] if g == group[y] else g for n, g in group.items()}
+    assert len(a) == 50
+    assert len({group[n] for n in range(100, 150)}) == 1 and group[150] == group[151] != group[100]

@@ -238,13 +238,46 @@ def near_outlines(node: np.ndarray, size: np.ndarray, component: np.ndarray, out
     return np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
 
 
-def _long_list_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
-    """Unconnected pairs of long lists that may be similar; all others are ruled out where the list's parts meet."""
+def joining_links(node: np.ndarray, component: np.ndarray, part: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all components with similar sets: each joins two of them, so there are fewer links than sets."""
+    size = np.array([len(s) for s in sets])
+    first, second = near_outlines(np.arange(len(sets)), size, component, [outline(s) for s in sets], part)
+    order = np.argsort(first, kind="stable")
+    first, second = first[order], second[order]
+    shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(places, np.cumsum(size)[:-1])
+    component, inside, links = component.copy(), np.zeros(len(shingles), bool), []
+    for one, others in zip(np.unique(first), np.split(second, np.flatnonzero(np.diff(first)) + 1)):
+        others = others[component[others] != component[one]]
+        if not len(others):
+            continue
+        inside[places[one]] = True
+        both = np.add.reduceat(inside[np.concatenate([places[o] for o in others])], np.cumsum(size[others]) - size[others], dtype=np.int64)
+        inside[places[one]] = False
+        for other in others[100 * both >= PERCENT * (size[one] + size[others] - both)]:
+            if component[other] != component[one]:
+                component[component == component[other]] = component[one]
+                links.append((one, other))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return node[a], node[b]
+
+
+def _long_list_links(lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar sets of long lists.
+
+    Where the parts of a list meet, most sets are ruled out by size and
+    outline.  The texts of the others meet again and are compared exactly.
+    """
 
-    def compare(table: pa.Table) -> pa.Table:
-        columns = (table[c].to_numpy() for c in ("node", "n", "component"))
+    def possible(table: pa.Table) -> pa.Table:
+        columns = (table[c].to_numpy() for c in ("n", "component"))
         outlines = [np.array(o) for o in table["outline"].to_numpy()]
-        a, b = near_outlines(*columns, outlines, table["part"].to_numpy())
+        found = near_outlines(np.arange(len(table)), *columns, outlines, table["part"].to_numpy())
+        return table.select(["key", "i", "j", "node", "component", "part"]).take(np.unique(np.concatenate(found)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = [s for part in text_slices(table["text"]) for s in shingle_sets(part)]
+        a, b = joining_links(*(table[c].to_numpy() for c in ("node", "component", "part")), sets)
         return pa.table({"a": a, "b": b})
 
     parts = F.ceil(F.col("all") / LIST_PART)
@@ -252,7 +285,8 @@ def _long_list_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     met = met.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
     shown = met.join(texts.select("node", "outline"), "node").select("key", "i", "j", "node", "n", "component", "part", "outline")
-    return shown.groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    near = shown.groupBy("key", "i", "j").applyInArrow(possible, "key bigint, i bigint, j bigint, node bigint, component bigint, part bigint")
+    return near.join(texts.select("node", "text"), "node").groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _links(lists: DataFrame, texts: DataFrame) -> DataFrame | None:
@@ -286,7 +320,8 @@ def _links(lists: DataFrame, texts: DataFrame) -> DataFrame | None:
         before = to_compare
         if last:
             short, long = open_lists.where(F.col("all") <= LONG_LIST), open_lists.where(F.col("all") > LONG_LIST)
-            pairs = _pairs(short, short).where("of = a").select("a", "b").union(_long_list_pairs(long, texts))
+            pairs = _pairs(short, short).where("of = a").select("a", "b")
+            links = links.union(_long_list_links(long, texts))
         else:
             heads = leaders(open_lists, COMPARE_ALL)
             pairs = _pairs(open_lists, heads).select("a", "b")
@@ -312,7 +347,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     wanted = summaries.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min_by(F.struct("row", F.col("n").alias("size"), "outline"), "row").alias("x")
     )
-    texts = saved(docs.join(wanted.select("node", "x.*"), "row").select("node", "size", "outline", "text").dropDuplicates(["node"]))
+    # A node has one wanted row; repeated rows are dropped where the join put them, so texts are shuffled once.
+    texts = saved(docs.join(wanted.select("node", "x.*"), "row").dropDuplicates(["row", "node"]).select("node", "size", "outline", "text"))
     links = _links(lists, texts)
 
     alone = F.col("n") == 0
