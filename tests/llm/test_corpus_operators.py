@@ -2,9 +2,11 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +183,14 @@ def test_long_lists_yield_fewer_links_than_sets():
         group = {n: group[x] if g == group[y] else g for n, g in group.items()}
     assert len(a) == 50
     assert len({group[n] for n in range(100, 150)}) == 1 and group[150] == group[151] != group[100]
+
+
+def test_keys_of_many_texts_are_formed_in_little_memory():
+    texts = pa.array([f"w{i} " * 200 for i in range(4000)])
+    next(scoring.keyed_slices(texts))
+    tracemalloc.start()
+    try:
+        rows = sum(part.rows for part, *_ in scoring.keyed_slices(texts))
+        assert rows == 4000 and tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()

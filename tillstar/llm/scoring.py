@@ -23,6 +23,7 @@ from tillstar.llm.words import TextSlice, rows_of, span_hashes, text_slices
 
 DEPTH = 5  # context bytes of the deepest estimates
 BLOCK_BYTES = 16_000_000  # text scored together
+SLICE_BYTES = 500_000  # text whose grams are formed at a time; each byte takes about 50 bytes meanwhile
 GROUP_GRAMS = 200_000  # tree leaves evaluated together
 _PENDING = 3_000_000  # entries gathered by a task before it merges them
 _WORD_FLAG = np.uint64(1 << 63)
@@ -37,6 +38,12 @@ def _keys(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return grams, bounds, words, first_word
 
 
+def keyed_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[TextSlice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of a text column, each with its keys and their bounds, in memory that does not grow with the column."""
+    for part in text_slices(texts, SLICE_BYTES):
+        yield part, *_keys(part)
+
+
 class _Tally:
     """Counts by key, merged now and then to stay small."""
 
@@ -72,9 +79,8 @@ def key_counts(docs: DataFrame, learn_from: Column) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part, grams, bounds, words, first_word in keyed_slices(batch.column("text")):
                 learnt = np.asarray(batch.column("learnt").slice(part.first_row, part.rows).to_numpy(zero_copy_only=False), bool)
-                grams, bounds, words, first_word = _keys(part)
                 tally.add(grams, np.repeat(learnt, np.diff(bounds)))
                 tally.add(words, np.repeat(learnt, np.diff(first_word)))
                 if tally.size > _PENDING and len(tally.merge()[0]) > _PENDING // 2:
@@ -135,8 +141,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     def ask(table: pa.Table) -> pa.Table:
         tally = _Tally()
-        for part in text_slices(table["text"]):
-            grams, _, words, _ = _keys(part)
+        for _, grams, _, words, _ in keyed_slices(table["text"]):
             tally.add(grams, np.zeros(len(grams), bool))
             tally.add(words, np.zeros(len(words), bool))
             if tally.size > _PENDING:
@@ -148,8 +153,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         places = pd.Index(answers["key"].to_numpy())
         values, is_known = answers["value"].to_numpy(), answers["known"].to_numpy()
         out = []
-        for part in text_slices(texts["text"]):
-            grams, bounds, words, first_word = _keys(part)
+        for part, grams, bounds, words, first_word in keyed_slices(texts["text"]):
             at = places.get_indexer(words.view(np.int64))
             owner = rows_of(first_word)
             total = np.bincount(rows_of(bounds), values[places.get_indexer(grams.view(np.int64))], part.rows)
