@@ -132,3 +132,20 @@ def test_models_learn_nothing_from_a_single_quarter_or_none(spark, sf001):
     nothing = s.fact.limit(0)
     assert models.repeat_purchase_propensity(nothing, s.dim_date).schema.names == jobs.repeat_purchase_propensity(spark, sf001).schema.names
     assert models.product_demand_forecast(nothing, s.dim_date, s.dim_store).count() == 0
+
+
+def test_models_work_out_their_features_once(spark, sf001):
+    s = jobs.star_for(spark, sf001)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    fact, lines = s.fact.mapInArrow(counted, s.fact.schema), s.fact.count()
+    models.customer_rfm_clusters(fact, s.dim_date).collect()
+    assert reads.value <= 3 * lines  # the anchor date, the features, and storing them
+    before = reads.value
+    models.product_demand_forecast(fact, s.dim_date, s.dim_store).collect()
+    assert reads.value - before <= 2 * lines
