@@ -3,6 +3,7 @@
 import pytest
 
 from tillstar import jobs
+from tillstar.plans import reports
 
 CORE = [
     "revenue_over_time",
@@ -38,3 +39,10 @@ def test_quarter_window_is_pushed_into_the_fact_scan(spark, sf001):
     pushed = fact_scans[0][fact_scans[0].find("PushedFilters"):]
     assert "GreaterThanOrEqual(date_key" in pushed and "LessThanOrEqual(date_key" in pushed
     assert "EqualTo(order_status,cancelled)" in pushed
+
+
+def test_products_of_ordinary_baskets_are_paired_without_a_join(spark):
+    lines = [(1, 5), (1, 3), (1, 9), (2, 3), (None, 3), (None, 5), (3, 1), (3, 2)]  # made-up orders and products
+    pairs = reports.basket_pairs(spark.createDataFrame(lines, "order_id bigint, product_key bigint"), ["order_id"])
+    assert sorted(map(tuple, pairs.collect())) == [(1, 3, 5), (1, 3, 9), (1, 5, 9), (3, 1, 2)]
+    assert pairs._jdf.queryExecution().analyzed().toString().count("Join ") == 1  # that of very large baskets
