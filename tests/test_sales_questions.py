@@ -1,6 +1,7 @@
 """Reconciliation, suggestions and recommendations on rows built here; names and products are made up."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -46,6 +47,18 @@ def edits(a, b):
     return row[-1]
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_names_that_share_several_pieces_are_paired_once(spark, distance):
+    names, keys = ["abcdefghi", "abcdefghx", "aaaaaaaaa", "a", ""], ["abcdefghi", "abcdefgh", "xabcdefghi", "aaaaaaaa", "b", "unlike them all"]
+    found = suggestions.near_pairs(
+        spark.createDataFrame([(k,) for k in keys], "match_key string"), spark.createDataFrame([(n,) for n in names], "name string"), distance
+    )
+    want = [(k, edits(k, n), n) for k in keys for n in names if edits(k, n) <= distance]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    grouped = found.groupBy("match_key").count()
+    assert "keys=[match_key, name]" not in re.sub(r"#\d+", "", grouped._jdf.queryExecution().toString())  # no shuffle of pairs
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_suggested_customers_equal_a_comparison_with_everyone(spark, distance):
     names = ["ada lind", "ada lint", "a", "", "kim lee", "kim leee", "özzoe", "aaaaaa", "abababab", "x" * 300]

@@ -4,7 +4,8 @@ Two names at most d edits apart share an exact piece: cut one into d + 1
 pieces, and some piece stands in the other unchanged, at most d characters
 away from its place.  So customers are listed by their pieces, a name looks up
 the few substrings that could be one, and only names that share a piece are
-compared.  No similar pair is missed.
+compared.  No similar pair is missed.  A pair counts at the first piece it
+shares, so pairs are summed where they are found and never shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ def _pieces(length: Column, count: int) -> Column:
 
 
 def listed_names(names: DataFrame, distance: int) -> DataFrame:
-    """(length, piece, part, name): every distinct name under each of its pieces."""
-    cut = names.select("name", F.length("name").alias("length"), F.explode(_pieces(F.length("name"), distance + 1)).alias("p"))
-    return cut.select("length", "p.piece", F.expr("substring(name, p.at + 1, p.size)").alias("part"), "name")
+    """``names`` with length, piece and part: every distinct name under each of its pieces."""
+    cut = names.select("*", F.length("name").alias("length"), F.explode(_pieces(F.length("name"), distance + 1)).alias("p"))
+    return cut.select("length", "p.piece", F.expr("substring(name, p.at + 1, p.size)").alias("part"), *names.columns)
 
 
 def looked_up_parts(keys: DataFrame, distance: int) -> DataFrame:
@@ -38,6 +39,22 @@ def looked_up_parts(keys: DataFrame, distance: int) -> DataFrame:
     return inside.select("length", "piece", F.expr("substring(match_key, start + 1, size)").alias("part"), "match_key").distinct()
 
 
+def _shares_earlier_piece(distance: int) -> Column:
+    """Whether ``match_key`` also holds a piece of ``name`` before the joined one, near enough to its place."""
+    within = lambda p: F.substring("match_key", F.greatest(p["at"] - distance, F.lit(0)) + 1, p["size"] + distance + F.least(p["at"], F.lit(distance)))
+    earlier = F.filter(_pieces(F.length("name"), distance + 1), lambda p: p["piece"] < F.col("piece"))
+    return F.exists(earlier, lambda p: F.contains(within(p), F.substring("name", p["at"] + 1, p["size"])))
+
+
+def near_pairs(keys: DataFrame, names: DataFrame, distance: int) -> DataFrame:
+    """Each pair of a ``match_key`` and a row of ``names`` at most ``distance`` edits apart, once, with its distance."""
+    tasks = 4 * keys.sparkSession.sparkContext.defaultParallelism  # few rows, but each is compared with many
+    parts = sized_broadcast(looked_up_parts(keys.select("match_key").repartition(tasks, "match_key"), distance))
+    alike = listed_names(names.repartition(tasks, "name"), distance).join(parts, ["length", "piece", "part"])
+    near = alike.withColumn("distance", F.levenshtein("match_key", "name", distance)).where("distance >= 0")
+    return near.where(~_shares_earlier_piece(distance)).select("match_key", "distance", *names.columns)
+
+
 def unmatched_customer_suggestions(orders: DataFrame, customers: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each name key of orders without a customer, the nearest customer at most ``max_distance`` edits away.
 
@@ -49,10 +66,7 @@ def unmatched_customer_suggestions(orders: DataFrame, customers: DataFrame, max_
     names = customers.groupBy(name_match_key("name").alias("name")).agg(
         F.count(F.lit(1)).alias("customers"), F.max("load_seq").alias("load_seq"), F.max_by("customer_id", "load_seq").alias("customer_id")
     )
-    parts = sized_broadcast(looked_up_parts(keys.select("match_key"), max_distance))
-    pairs = listed_names(names.select("name"), max_distance).join(parts, ["length", "piece", "part"]).select("match_key", "name").distinct()
-    near = pairs.withColumn("distance", F.levenshtein("match_key", "name", max_distance)).where("distance >= 0")
-    best = near.join(names, "name").groupBy("match_key", "distance").agg(
+    best = near_pairs(keys, names, max_distance).groupBy("match_key", "distance").agg(
         F.sum("customers").alias("candidates"), F.max_by("customer_id", "load_seq").alias("customer_id")
     )
     nearest = best.groupBy("match_key").agg(F.min_by(F.struct("customer_id", "distance", "candidates"), "distance").alias("x"))
