@@ -78,6 +78,12 @@ def test_scores_equal_plain_models(spark):
     assert scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_score_answers_are_laid_out_to_compress_well(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a c")], "doc_id bigint, text string")
+    plan = scoring.score_texts(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "Project [block, value, key, block, known]" in re.sub(r"#\d+L?", "", plan)
+
+
 def test_statistics_equal_plain_counts(spark, corpus):
     rows, docs = corpus
     more = [(50, "a b\nc\n \na b\nc \nc\n#1 <x> &"), (51, "one two three four five six seven eight " * 3 + "nine"), (52, "ü é | ü")]

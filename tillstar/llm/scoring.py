@@ -167,7 +167,9 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
             }))
         return pa.concat_tables(out)
 
-    answers = dealt.groupBy("block").applyInArrow(ask, "block int, key bigint").join(model, "key")
+    # Keys arrive sorted. With the value before them, their equal upper bytes and all that follows compress as one run.
+    asked = dealt.groupBy("block").applyInArrow(ask, "block int, key bigint")
+    answers = asked.join(model, "key").select("value", "key", "block", "known")
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"
     )
